@@ -53,13 +53,15 @@ def null_safe_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup side only after checking its size.
 
-    Counting a small dimension is cheap; when the side is larger than the
-    bound it is returned as is, and the join falls back to a shuffle join
-    (adaptive execution may still convert it at run time, and splits skewed
-    partitions).
+    `bound` is a plain table with at least as many rows as `df` (for
+    example the file list for per-file headers); counting it reads only
+    Parquet metadata, so the check does not recompute `df`'s lineage.
+    When the side may be larger than max_rows it is returned as is and the
+    join falls back to a shuffle join (adaptive execution may still convert
+    it at run time, and splits skewed partitions).
     """
-    n = df.count()
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df

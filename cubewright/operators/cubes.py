@@ -61,7 +61,7 @@ def read_cube_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, chosen: DataFrame, headers: DataFrame,
-               first: int = FIRST_PERIOD, last: int = LAST_PERIOD) -> DataFrame:
+               first: int = FIRST_PERIOD, last: int = LAST_PERIOD, bound: DataFrame | None = None) -> DataFrame:
     """Valid data lines of the chosen files, split but not yet exploded.
 
     chosen holds file_name, dataset and any extra per-file columns to carry.
@@ -70,7 +70,7 @@ def data_lines(lines: DataFrame, chosen: DataFrame, headers: DataFrame,
     """
     per_file = chosen.join(headers, "file_name", "inner").withColumn(
         "window", F.filter("periods", lambda p: (p["period"] >= first) & (p["period"] <= last)))
-    per_file = C.broadcast_if_small(per_file, 100_000)
+    per_file = C.broadcast_if_small(per_file, 100_000, bound=bound)
     cells = F.split(F.col("text"), "\t", -1)
     body = (lines.where((F.col("line_no") > 0) & (F.col("text") != ""))
             .select("file_name", "line_no", cells.alias("cells"))
@@ -100,7 +100,7 @@ def current_data_lines(lines: DataFrame, files: DataFrame, first: int = FIRST_PE
     cur = (current_deliveries(lines, files).where(F.col("status") == "current")
            .select("file_name", "dataset"))
     headers = headers if headers is not None else header_table(lines, files)
-    return data_lines(lines, cur, headers, first, last)
+    return data_lines(lines, cur, headers, first, last, bound=files)
 
 
 def parse_cells(lines: DataFrame, files: DataFrame, first: int = FIRST_PERIOD,
@@ -126,7 +126,7 @@ def headline_lines(dl: DataFrame, specs: DataFrame, geo: DataFrame) -> DataFrame
         lambda r: r["idx"] > 0)
     x = dl.join(spec, "dataset", "inner").withColumn("req", req)
     x = x.where(F.forall("req", lambda r: F.element_at(F.col("parts"), r["idx"]) == r["value"]))
-    return x.join(C.broadcast_if_small(members(geo)), "geo", "left_semi")
+    return x.join(C.broadcast_if_small(members(geo), bound=geo), "geo", "left_semi")
 
 
 def headline_cells(lines: DataFrame, files: DataFrame, specs: DataFrame, geo: DataFrame,

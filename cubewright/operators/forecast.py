@@ -106,7 +106,11 @@ def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_tes
         y = pdf["y"].to_numpy(dtype=float)
         key = (pdf["entity"].iloc[0], pdf["flow_type"].iloc[0])
         rows = []
-        for scope in scopes:
+        if len(y) < 5:
+            scopes_here = ()
+        else:
+            scopes_here = scopes
+        for scope in scopes_here:
             if scope == "holdout":
                 if len(y) < 7:
                     continue
@@ -130,6 +134,17 @@ def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_tes
     return run
 
 
+def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition rows by series into as many tasks as the shuffle allows.
+
+    Model fits are CPU-bound Python work per group; an explicit partition
+    count keeps adaptive execution from merging small partitions into one
+    task, and the grouped operator reuses this partitioning (no second shuffle).
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def fit_series(series: DataFrame, methods=("ARIMA", "Holt"), scopes=("holdout", "full"),
                h: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
     """One row per series (n >= 5), method and scope with parameters, error and forecasts.
@@ -137,7 +152,7 @@ def fit_series(series: DataFrame, methods=("ARIMA", "Holt"), scopes=("holdout",
     scope 'full' fits all rows and forecasts h steps; scope 'holdout' fits
     the train rows of validated series and scores n_test unclipped steps.
     """
-    x = _with_counts(series).where(F.col("n_rows") >= 5).select(*SERIES, "period", "y")
+    x = _spread(series.select(*SERIES, "period", "y"), SERIES)
     return x.groupBy(*SERIES).applyInPandas(_fit_groups(tuple(methods), tuple(scopes), h, n_test), FIT_SCHEMA)
 
 
@@ -259,7 +274,7 @@ def forecast_forest(aligned: DataFrame, future_covariates: DataFrame, n_trees: i
     keys = hist.select(*SERIES).distinct()
     fut = keys.join(fc, "entity").select(*SERIES, "period", F.lit(None).cast("double").alias("y"), "gdp",
                                          "unemployment", F.lit(True).alias("future"))
-    rows = hist.unionByName(fut)
+    rows = _spread(hist.unionByName(fut), SERIES)
     return rows.groupBy(*SERIES).applyInPandas(_forest_groups(n_trees, depth, seed, h), FOREST_SCHEMA)
 
 

@@ -33,7 +33,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def line_defects(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Empty, short, long, badly keyed, repeated lines and junk cells per file."""
     lines = lines.join(files.select("file_name"), "file_name", "left_semi")
-    heads = C.broadcast_if_small(header_table(lines, files).select("file_name", "dims", "n_cells"), 100_000)
+    heads = C.broadcast_if_small(header_table(lines, files).select("file_name", "dims", "n_cells"), 100_000,
+                                 bound=files)
     rep = repeated_lines(lines)
     cells = F.split(F.col("text"), "\t", -1)
     x = (lines.join(heads, "file_name", "left")
@@ -80,7 +81,7 @@ def revision_diff(lines: DataFrame, files: DataFrame, first: int = FIRST_PERIOD,
     prev = prev.join(cur.select("dataset", "slice_code"), ["dataset", "slice_code"], "left_semi")
     chosen = cur.unionByName(prev)
     heads = header_table(lines, files)
-    cells = explode_cells(data_lines(lines, chosen, heads, first, last), keep=["slice_code", "role"])
+    cells = explode_cells(data_lines(lines, chosen, heads, first, last, bound=files), keep=["slice_code", "role"])
     first_line = (cells.groupBy("dataset", "slice_code", "role", "series_key", "period")
                   .agg(F.min_by(F.struct("value", "flag"), "line_no").alias("c")))
     old = first_line.where(F.col("role") == "old").select(

@@ -23,7 +23,7 @@ WAREHOUSE_TABLES = ["dim_entity", "dim_time", "dim_flow_type", "dim_source", "di
 
 class WarehouseBuild:
     def __init__(self, deliveries: Deliveries, first: int = 2008, last: int = 2024,
-                 materialize_panel: bool = False):
+                 materialize_panel: bool = True):
         self.d = deliveries
         self.first, self.last = first, last
         self.materialize_panel = materialize_panel

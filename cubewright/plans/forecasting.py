@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.operators import forecast as FC
 from cubewright.plans.build import WarehouseBuild
+from cubewright.session import materialize
 
 
 class ForecastBuild:
@@ -31,7 +32,8 @@ class ForecastBuild:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return FC.fit_series(self.series, self.methods, self.scopes)
+        """Model fits, computed once: both the model choice and the refit read them."""
+        return materialize(FC.fit_series(self.series, self.methods, self.scopes))
 
     @cached_property
     def choice(self) -> DataFrame:
