@@ -12,6 +12,26 @@ import zlib
 
 import numpy as np
 
+def _refine(objective, centers: np.ndarray, step: float, rounds: int, lo: float, hi: float) -> np.ndarray:
+    """Shrink a 9 x 9 grid around every candidate at once, `rounds` times.
+
+    objective maps two flat parameter arrays to objective values (lower is better).
+    """
+    offsets = np.linspace(-1.0, 1.0, 9)
+    c = np.array(centers, dtype=float)
+    k = c.shape[0]
+    for _ in range(rounds):
+        p = np.clip(c[:, 0, None, None] + step * offsets[None, :, None], lo, hi)
+        q = np.clip(c[:, 1, None, None] + step * offsets[None, None, :], lo, hi)
+        p, q = np.broadcast_arrays(p, q)
+        vals = objective(p.reshape(-1), q.reshape(-1)).reshape(k, -1)
+        vals = np.where(np.isfinite(vals), vals, np.inf)
+        best = np.argmin(vals, axis=1)
+        c = np.stack([p.reshape(k, -1)[np.arange(k), best], q.reshape(k, -1)[np.arange(k), best]], axis=1)
+        step /= 4.0
+    return c
+
+
 # ---------------------------------------------------------------- Holt
 
 
@@ -71,25 +91,11 @@ def fit_holt(y: np.ndarray, coarse: int = 21, rounds: int = 8, keep: int = 4):
     a, c = A.ravel(), B.ravel()
     sse, _, _ = _holt_grid(y, a, c)
     best = np.argsort(sse)[:keep]
-    cands = [(a[i], c[i]) for i in best]
-    step = 1.0 / (coarse - 1)
-    results = []
-    for a0, c0 in cands:
-        ca, cc, s = a0, c0, step
-        for _ in range(rounds):
-            la = np.clip(np.linspace(ca - s, ca + s, 9), 0.0, 1.0)
-            lc = np.clip(np.linspace(cc - s, cc + s, 9), 0.0, 1.0)
-            A2, B2 = np.meshgrid(la, lc, indexing="ij")
-            sse2, _, _ = _holt_grid(y, A2.ravel(), B2.ravel())
-            k = int(np.argmin(sse2))
-            ca, cc = A2.ravel()[k], B2.ravel()[k]
-            s /= 4.0
-        results.append((ca, cc))
-    a_best = np.array([r[0] for r in results])
-    c_best = np.array([r[1] for r in results])
-    sse, l0, b0 = _holt_grid(y, a_best, c_best)
+    cands = _refine(lambda p, q: _holt_grid(y, p, q)[0], np.stack([a[best], c[best]], axis=1),
+                    1.0 / (coarse - 1), rounds, 0.0, 1.0)
+    sse, l0, b0 = _holt_grid(y, cands[:, 0], cands[:, 1])
     k = int(np.argmin(sse))
-    alpha, beta, l0k, b0k = float(a_best[k]), float(c_best[k]), float(l0[k]), float(b0[k])
+    alpha, beta, l0k, b0k = float(cands[k, 0]), float(cands[k, 1]), float(l0[k]), float(b0[k])
     level, trend, sse_k = _holt_states(y, alpha, beta, l0k, b0k)
     return {"alpha": alpha, "beta": beta, "l0": l0k, "b0": b0k, "sse": float(sse_k),
             "level": level, "trend": trend}
@@ -138,36 +144,26 @@ def fit_arima(y: np.ndarray, coarse: int = 40, rounds: int = 8, keep: int = 5):
     x = np.diff(y)
     if not np.any(np.abs(x) > 0):
         return None
+
+    def objective(phi, theta):
+        return _arma_objective(x, phi, theta)[0]
+
     grid = np.linspace(-0.98, 0.98, coarse)
     P, T = np.meshgrid(grid, grid, indexing="ij")
     phi, theta = P.ravel(), T.ravel()
-    obj, _, _, _ = _arma_objective(x, phi, theta)
+    obj = objective(phi, theta)
     obj = np.where(np.isfinite(obj), obj, np.inf)
     if not np.any(np.isfinite(obj)):
         return None
     best = np.argsort(obj)[:keep]
-    step = grid[1] - grid[0]
-    found = []
-    for i in best:
-        cp, ct, s = phi[i], theta[i], step
-        for _ in range(rounds):
-            lp = np.clip(np.linspace(cp - s, cp + s, 9), -BOUND, BOUND)
-            lt = np.clip(np.linspace(ct - s, ct + s, 9), -BOUND, BOUND)
-            P2, T2 = np.meshgrid(lp, lt, indexing="ij")
-            o2, _, _, _ = _arma_objective(x, P2.ravel(), T2.ravel())
-            o2 = np.where(np.isfinite(o2), o2, np.inf)
-            k = int(np.argmin(o2))
-            cp, ct = P2.ravel()[k], T2.ravel()[k]
-            s /= 4.0
-        found.append((cp, ct))
-    ph = np.array([f[0] for f in found])
-    th = np.array([f[1] for f in found])
-    obj, nxt, s, lsum = _arma_objective(x, ph, th)
+    cands = _refine(objective, np.stack([phi[best], theta[best]], axis=1), grid[1] - grid[0], rounds,
+                    -BOUND, BOUND)
+    obj, nxt, s, lsum = _arma_objective(x, cands[:, 0], cands[:, 1])
     obj = np.where(np.isfinite(obj), obj, np.inf)
     k = int(np.argmin(obj))
     if not np.isfinite(obj[k]):
         return None
-    return {"ar": float(ph[k]), "ma": float(th[k]), "sigma2": float(s[k] / len(x)),
+    return {"ar": float(cands[k, 0]), "ma": float(cands[k, 1]), "sigma2": float(s[k] / len(x)),
             "objective": float(obj[k]), "next_diff": float(nxt[k]), "last": float(y[-1])}
 
 

@@ -146,5 +146,7 @@ def orphan_facts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def all_clear(*reports: DataFrame) -> bool:
-    """True when every report is empty (one short job per report)."""
-    return all(r.isEmpty() for r in reports)
+    """True when every report is empty, tested in one job."""
+    from functools import reduce
+    marks = [r.select(F.lit(i).alias("report")) for i, r in enumerate(reports)]
+    return reduce(DataFrame.unionByName, marks).isEmpty()

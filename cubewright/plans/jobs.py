@@ -67,11 +67,12 @@ class _Steps:
             raise LoadInterrupted(f"stopped after {self.done} steps")
 
 
-def _write_recorded(store: TableStore, fp: str, name: str, df: DataFrame, progress: dict, steps: _Steps):
+def _write_recorded(store: TableStore, fp: str, name: str, df: DataFrame, progress: dict, steps: _Steps,
+                    count: bool = True):
     if name in progress:
         return progress[name]
     path = store.write_version(name, df, fp)
-    n = store.spark.read.parquet(path).count()
+    n = store.spark.read.parquet(path).count() if count else -1
     store.record(fp, name, path, n)
     progress[name] = (path, n)
     steps.tick()
@@ -91,7 +92,7 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
     the seven warehouse tables are replaced only when every check is clean.
     """
     for name, df in (("audit", state.audit), ("cells", state.cells), ("filled", state.filled)):
-        _write_recorded(store, fp, name, df, progress, steps)
+        _write_recorded(store, fp, name, df, progress, steps, count=False)
     cells = spark.read.parquet(progress["cells"][0])
     _write_recorded(store, fp, "quarantine", cubes.cell_conflicts(cells), progress, steps)
     carry = _carry(store.manifest())
@@ -104,7 +105,7 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
     checks = [integrity.conform_violations(tables), integrity.null_violations(plain),
               integrity.key_violations(plain), integrity.orphan_facts(plain)]
     clean = integrity.all_clear(*checks)
-    counts = {k: v.count() for k, v in plain.items()}
+    counts = {r.table_name: r.row_count for r in star.table_counts(plain).collect()}
     if clean:
         for name in WAREHOUSE_TABLES:
             _write_recorded(store, fp, name, plain[name], progress, steps)
