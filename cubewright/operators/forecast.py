@@ -302,3 +302,20 @@ def forecast_lookup(fact: DataFrame, entity: DataFrame, types: DataFrame, code:
     x = fact.join(F.broadcast(e), "entity_id").join(F.broadcast(t), "type_id")
     return x.select("code", (F.col("time_id") + 2007).cast("int").alias("period"), "method", "value").orderBy(
         "period", "method")
+
+
+def _series_sql(select: str) -> str:
+    from cubewright.operators.star import _warehouse_sql
+    return _warehouse_sql(", series AS (SELECT f.geo AS entity, f.measure AS flow_type, f.period, f.filled AS y "
+                          "FROM filled f JOIN dim_entity e ON e.code = f.geo "
+                          "WHERE f.measure IN ('inflow', 'outflow'))\n" + select)
+
+
+# DuckDB statements for the series bookkeeping around the model fits.
+SERIES_ELIGIBILITY_SQL = _series_sql(
+    "SELECT entity, flow_type, count(*) AS n_rows, CASE WHEN count(*) < 5 THEN 'skipped' "
+    "WHEN count(*) < 7 THEN 'unvalidated' ELSE 'validated' END AS status FROM series GROUP BY entity, flow_type")
+HOLDOUT_SPLIT_SQL = _series_sql(
+    "SELECT entity, flow_type, period, y, CASE WHEN rk <= 3 THEN 'test' ELSE 'train' END AS part FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY entity, flow_type ORDER BY period DESC) AS rk, "
+    "count(*) OVER (PARTITION BY entity, flow_type) AS n FROM series) WHERE n >= 7")

@@ -84,3 +84,32 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _warehouse_sql(select: str) -> str:
+    from cubewright.operators.cubes import _WITH
+    from cubewright.operators.warehouse import WAREHOUSE_CTES
+    return _WITH + "," + WAREHOUSE_CTES + "\n" + select
+
+
+# DuckDB statements for the dimensional model and its joins.
+DIM_ENTITY_SQL = _warehouse_sql("SELECT * FROM dim_entity")
+FACT_FLOW_SQL = _warehouse_sql("SELECT * FROM fact_flow")
+FACT_INDICATOR_SQL = _warehouse_sql("SELECT * FROM fact_indicator")
+STAR_FLOW_SQL = _warehouse_sql("SELECT * FROM star_flow")
+STAR_INDICATOR_SQL = _warehouse_sql("SELECT * FROM star_indicator")
+WIDE_PANEL_SQL = _warehouse_sql(
+    "SELECT entity, period, inflow, outflow, net, gdp, unemployment, population, inflow_per_1000, "
+    "outflow_per_1000, net_per_1000 FROM wide_panel")
+NET_BALANCE_SQL = _warehouse_sql("SELECT entity_id, time_id, inflow, outflow, inflow - outflow AS net FROM net_balance")
+NET_BALANCE_FOR_ENTITY_SQL = _warehouse_sql(
+    "SELECT entity_id, time_id, inflow, outflow, inflow - outflow AS net FROM net_balance WHERE entity_id = 1")
+PREVIEW_FACTS_SQL = _warehouse_sql("SELECT * FROM fact_flow ORDER BY id LIMIT 10")
+TABLE_COUNTS_SQL = _warehouse_sql("""
+SELECT 'dim_entity' AS table_name, count(*) AS row_count FROM dim_entity
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'dim_flow_type', count(*) FROM dataset_specs WHERE kind = 'flow'
+UNION ALL SELECT 'dim_source', count(*) FROM dataset_specs
+UNION ALL SELECT 'dim_indicator', count(*) FROM dataset_specs WHERE kind = 'indicator'
+UNION ALL SELECT 'fact_flow', count(*) FROM fact_flow
+UNION ALL SELECT 'fact_indicator', count(*) FROM fact_indicator""")

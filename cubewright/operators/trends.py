@@ -51,3 +51,27 @@ def entity_profile(panel: DataFrame) -> DataFrame:
     return panel.groupBy("entity").agg(
         *[F.avg(c).cast("double").alias(c) for c in PROFILE_MEASURES],
         F.count(F.lit(1)).cast("bigint").alias("n_periods"))
+
+
+def _panel_sql(select: str) -> str:
+    from cubewright.operators.star import _warehouse_sql
+    return _warehouse_sql(select)
+
+
+# DuckDB statements for the trend summaries of the wide panel.
+PERIOD_TOTALS_SQL = _panel_sql(
+    "SELECT period, CAST(coalesce(sum(inflow), 0) AS BIGINT) AS inflow, "
+    "CAST(coalesce(sum(outflow), 0) AS BIGINT) AS outflow, CAST(coalesce(sum(net), 0) AS BIGINT) AS net "
+    "FROM wide_panel GROUP BY period")
+RECENT_NET_MEAN_SQL = _panel_sql(
+    "SELECT entity, avg(net) AS mean_net, count(*) AS n_periods FROM wide_panel "
+    "WHERE period BETWEEN 2022 AND 2024 GROUP BY entity")
+ENTITY_PROFILE_SQL = _panel_sql(
+    "SELECT entity, avg(inflow) AS inflow, avg(outflow) AS outflow, avg(net) AS net, avg(gdp) AS gdp, "
+    "avg(unemployment) AS unemployment, avg(inflow_per_1000) AS inflow_per_1000, "
+    "avg(outflow_per_1000) AS outflow_per_1000, avg(net_per_1000) AS net_per_1000, count(*) AS n_periods "
+    "FROM wide_panel GROUP BY entity")
+TOP_NET_ENTITIES_SQL = _panel_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY mean_net DESC NULLS LAST, entity) AS INT) AS rank, entity, mean_net "
+    "FROM (SELECT entity, avg(net) AS mean_net FROM wide_panel WHERE period BETWEEN 2022 AND 2024 GROUP BY entity) "
+    "ORDER BY rank LIMIT 5")

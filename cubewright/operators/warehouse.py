@@ -112,3 +112,59 @@ def fact_indicator(filled: DataFrame, specs: DataFrame, entity: DataFrame, time:
     x = dense_ids(x, ["indicator_id", "geo"], "period")
     cols = ["id", "entity_id", "time_id", "indicator_id", "source_id", "value", "is_imputed", "flag"]
     return x.select(*cols, *(["_raw"] if keep_raw else []))
+
+
+# DuckDB common table expressions building dimensions and facts on top of the
+# gap-filled panel (`filled`) of the cube statements.
+WAREHOUSE_CTES = r"""
+dim_entity AS (
+  SELECT CAST(row_number() OVER (ORDER BY geo) AS INT) AS entity_id, name, geo AS code, region_group AS region,
+         CASE WHEN regexp_full_match(member_since, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(member_since AS DATE) END AS joined_on
+  FROM geo_units WHERE is_member),
+dim_time AS (
+  SELECT CAST(p - 2007 AS INT) AS time_id, CAST(p AS INT) AS period, CAST(NULL AS INT) AS quarter,
+         CAST(NULL AS INT) AS month FROM range(2008, 2025) t(p)),
+keyed AS (
+  SELECT f.*, e.entity_id, t.time_id, s.source_id,
+         CASE f.measure WHEN 'inflow' THEN 1 WHEN 'outflow' THEN 2 END AS type_id,
+         CASE f.measure WHEN 'population' THEN 1 WHEN 'gdp' THEN 2 WHEN 'unemployment' THEN 3 END AS indicator_id
+  FROM filled f JOIN dataset_specs s USING (dataset) JOIN dim_entity e ON e.code = f.geo
+       JOIN dim_time t USING (period)),
+fact_flow AS (
+  SELECT CAST(row_number() OVER (ORDER BY type_id, geo, period) AS BIGINT) AS id, entity_id, time_id,
+         CAST(type_id AS INT) AS type_id, source_id,
+         CAST(round_even(filled, 0) AS BIGINT) AS amount, is_imputed, flag
+  FROM keyed WHERE type_id IS NOT NULL),
+fact_indicator AS (
+  SELECT CAST(row_number() OVER (ORDER BY indicator_id, geo, period) AS BIGINT) AS id, entity_id, time_id,
+         CAST(indicator_id AS INT) AS indicator_id, source_id,
+         CAST(round_even(filled * 100, 0) / 100 AS DECIMAL(18, 2)) AS value, is_imputed, flag
+  FROM keyed WHERE indicator_id IS NOT NULL),
+star_flow AS (
+  SELECT e.code, e.name, e.region, t.period, CASE f.type_id WHEN 1 THEN 'inflow' ELSE 'outflow' END AS flow_type,
+         f.amount
+  FROM fact_flow f JOIN dim_entity e USING (entity_id) JOIN dim_time t USING (time_id)),
+star_indicator AS (
+  SELECT e.code, t.period,
+         CASE f.indicator_id WHEN 1 THEN 'population' WHEN 2 THEN 'gdp' ELSE 'unemployment' END AS indicator,
+         CAST(f.value AS DOUBLE) AS value
+  FROM fact_indicator f JOIN dim_entity e USING (entity_id) JOIN dim_time t USING (time_id)),
+wide AS (
+  SELECT i.code AS entity, i.period, i.amount AS inflow, o.amount AS outflow, i.amount - o.amount AS net,
+         g.value AS gdp, u.value AS unemployment, p.value AS population
+  FROM (SELECT * FROM star_flow WHERE flow_type = 'inflow') i
+  JOIN (SELECT * FROM star_flow WHERE flow_type = 'outflow') o USING (code, period)
+  JOIN (SELECT * FROM star_indicator WHERE indicator = 'population') p USING (code, period)
+  JOIN (SELECT * FROM star_indicator WHERE indicator = 'gdp') g USING (code, period)
+  JOIN (SELECT * FROM star_indicator WHERE indicator = 'unemployment') u USING (code, period)),
+wide_panel AS (
+  SELECT *, CASE WHEN population <> 0 THEN 1000.0 * inflow / population END AS inflow_per_1000,
+         CASE WHEN population <> 0 THEN 1000.0 * outflow / population END AS outflow_per_1000,
+         CASE WHEN population <> 0 THEN 1000.0 * net / population END AS net_per_1000
+  FROM wide),
+net_balance AS (
+  SELECT entity_id, time_id,
+         CAST(sum(CASE WHEN type_id = 1 THEN amount ELSE 0 END) AS BIGINT) AS inflow,
+         CAST(sum(CASE WHEN type_id = 2 THEN amount ELSE 0 END) AS BIGINT) AS outflow
+  FROM fact_flow GROUP BY entity_id, time_id)"""
