@@ -169,8 +169,13 @@ def quarantined_cells(cells: DataFrame) -> DataFrame:
 
 
 def observations(cells: DataFrame) -> DataFrame:
-    """One observation per (dataset, geo, period); conflicts nulled and marked."""
-    g = _group_versions(cell_versions(cells))
+    """One observation per (dataset, geo, period); conflicts nulled and marked.
+
+    After the map-side combine of repeated cells, rows are partitioned once
+    by series (dataset, geo): collapsing versions and the gap-filling window
+    downstream both reuse that partitioning instead of shuffling again.
+    """
+    g = _group_versions(cell_versions(cells).repartition("dataset", "geo"))
     conflict = F.col("n_versions") > 1
     return g.select("dataset", "measure", "geo", "period",
                     F.when(~conflict, F.col("value")).alias("value"),
