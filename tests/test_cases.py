@@ -129,3 +129,44 @@ def test_warehouse_build_checks_find_planted_violations(spark):
     assert sorted((r.table_name, r.column_name) for r in nulls) == [("fact_indicator", "value")] * 2
     assert checks["key_violations"].isEmpty() and checks["orphan_facts"].isEmpty()
     assert checks["conform_violations"].isEmpty()
+
+
+def test_line_defects_counts_each_kind(spark):
+    head = "freq,unit,sex,geo\\TIME_PERIOD|2008|2009"
+    lines = [head,
+             "A,NR,T,AT|1 |2 ",        # clean
+             "A,NR,T,AT|1 |2 ",        # repeated
+             "A,NR,T,BE|1 ",           # short
+             "A,NR,T,BE|1 |2 |3 ",     # long
+             "A,NR,BG|1 |2 ",          # bad key
+             "A,NR,T,BG|12d |: c",     # one junk cell
+             ""]
+    d = deliveries(spark, {"imm_S1": ("imm", "S1", 0, 0, lines),
+                           "imm_S2": ("imm", "S2", 0, 0, ["A,NR,T,AT|1 |2 "])})
+    from cubewright.operators import validation
+    out = {r.file_name: r for r in validation.line_defects(d.lines, d.files).collect()}
+    r = out["imm_S1"]
+    assert (r.n_lines, r.n_empty, r.n_short, r.n_long, r.n_bad_key, r.n_repeated, r.n_junk) == (8, 1, 1, 1, 1, 1, 1)
+    # imm_S2 holds a single line at line 0, which is read as its header
+    assert out["imm_S2"].n_lines == 1
+
+
+def test_line_defects_repeats_across_blocks(spark):
+    from cubewright.operators import validation
+    rows = [(i, "f", i, "same" if i in (4095, 4096) else f"t{i}") for i in range(4100)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, text string")
+    rep = validation.repeated_lines(lines).collect()
+    assert [(r.file_name, r.line_no) for r in rep] == [("f", 4096)]
+
+
+def test_revision_diff(spark):
+    head = "freq,unit,sex,geo\\TIME_PERIOD|2008|2009"
+    old = [head, "A,NR,T,AT|1 |2 ", "A,NR,T,BE|5 |6 p", "A,NR,T,XX|9 |9 "]
+    new = [head, "A,NR,T,AT|1 |3 ", "A,NR,T,BE|5 |6 p", "A,NR,T,BG|7 |: "]
+    d = deliveries(spark, {"imm_S1": ("imm", "S1", 0, 0, old), "imm_S1_r2": ("imm", "S1", 3, 3, new)})
+    from cubewright.operators import validation
+    out = {(r.series_key, r.period): (r.old_value, r.new_value, r.change)
+           for r in validation.revision_diff(d.lines, d.files).collect()}
+    assert out == {("A,NR,T,AT", 2009): (2.0, 3.0, "revised"),
+                   ("A,NR,T,XX", 2008): (9.0, None, "removed"), ("A,NR,T,XX", 2009): (9.0, None, "removed"),
+                   ("A,NR,T,BG", 2008): (None, 7.0, "added"), ("A,NR,T,BG", 2009): (None, None, "added")}
