@@ -15,8 +15,12 @@ from cubewright.operators.deliveries import current_deliveries
 REPEAT_BLOCK = 4096
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no) of lines whose text equals the line numbered one lower."""
+def with_repeat_flag(lines: DataFrame) -> DataFrame:
+    """Lines with is_repeat: the text equals that of the line numbered one lower.
+
+    One shuffle by (file, block of line numbers); the line before each block
+    is copied into it, so no comparison crosses a partition.
+    """
     own = lines.select("file_name", "line_no", "text",
                        F.floor(F.col("line_no") / REPEAT_BLOCK).alias("_block"), F.lit(True).alias("_own"))
     carry = (lines.where(F.pmod(F.col("line_no"), F.lit(REPEAT_BLOCK)) == REPEAT_BLOCK - 1)
@@ -25,9 +29,14 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy("file_name", "_block").orderBy("line_no", F.col("_own").asc())
     x = own.unionByName(carry).withColumn("_prev_no", F.lag("line_no").over(w)).withColumn(
         "_prev_text", F.lag("text").over(w))
-    return (x.where(F.col("_own") & (F.col("_prev_no") == F.col("line_no") - 1)
-                    & (F.col("_prev_text") == F.col("text")))
-            .select("file_name", "line_no", F.lit(True).alias("is_repeat")))
+    repeat = F.coalesce((F.col("_prev_no") == F.col("line_no") - 1) & (F.col("_prev_text") == F.col("text")),
+                        F.lit(False))
+    return x.where(F.col("_own")).select("file_name", "line_no", "text", repeat.alias("is_repeat"))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no) of lines whose text equals the line numbered one lower."""
+    return with_repeat_flag(lines).where("is_repeat").select("file_name", "line_no", "is_repeat")
 
 
 def line_defects(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -35,11 +44,8 @@ def line_defects(lines: DataFrame, files: DataFrame) -> DataFrame:
     lines = lines.join(files.select("file_name"), "file_name", "left_semi")
     heads = C.broadcast_if_small(header_table(lines, files).select("file_name", "dims", "n_cells"), 100_000,
                                  bound=files)
-    rep = repeated_lines(lines)
     cells = F.split(F.col("text"), "\t", -1)
-    x = (lines.join(heads, "file_name", "left")
-         .join(rep, ["file_name", "line_no"], "left")
-         .withColumn("_cells", cells))
+    x = with_repeat_flag(lines).join(heads, "file_name", "left").withColumn("_cells", cells)
     has_head = F.col("n_cells").isNotNull()
     data = has_head & (F.col("line_no") > 0) & (F.col("text") != "")
     n_parts = F.size(F.split(F.get(F.col("_cells"), 0), ",", -1))
