@@ -221,8 +221,7 @@ def analyse_warehouse(spark: SparkSession, store: TableStore, d: Deliveries) ->
     }
     written = {}
     for name, df in outputs.items():
-        path = store.write_version(f"analysis_{name}", df, fp)
-        written[f"analysis_{name}"] = (path, spark.read.parquet(path).count())
+        written[f"analysis_{name}"] = (store.write_version(f"analysis_{name}", df, fp), -1)
     current = store.manifest()
     carry = {k: (v, current["counts"][k]) for k, v in current["tables"].items()} if current else {}
     carry.update(written)

@@ -47,12 +47,10 @@ def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame, specs: Da
     out = {"audit": state.audit, "cells": state.cells, "filled": state.filled}
     written = {}
     for name, df in out.items():
-        path = store.write_version(name, df, tag)
-        written[name] = (path, store.spark.read.parquet(path).count())
+        written[name] = (store.write_version(name, df, tag), -1)
     if publish_net:
         filled = store.spark.read.parquet(written["filled"][0])
-        path = store.write_version("net_balance", net_view(filled, specs, geo), tag)
-        written["net_balance"] = (path, store.spark.read.parquet(path).count())
+        written["net_balance"] = (store.write_version("net_balance", net_view(filled, specs, geo), tag), -1)
     store.commit(tag, written)
     return True
 
@@ -64,7 +62,11 @@ def start(spark: SparkSession, lines_stream: DataFrame, files: DataFrame, specs:
     files, specs, geo = files.persist(), specs.persist(), geo.persist()
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, files, specs, geo, f"batch-{batch_id}", publish_net)
+        batch = batch.persist()
+        try:
+            apply_batch(store, batch, files, specs, geo, f"batch-{batch_id}", publish_net)
+        finally:
+            batch.unpersist()
 
     return (lines_stream.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint).queryName(f"cubes_{abs(hash(root)) % 10**8}").start())
