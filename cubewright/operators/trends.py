@@ -75,3 +75,21 @@ TOP_NET_ENTITIES_SQL = _panel_sql(
     "SELECT CAST(row_number() OVER (ORDER BY mean_net DESC NULLS LAST, entity) AS INT) AS rank, entity, mean_net "
     "FROM (SELECT entity, avg(net) AS mean_net FROM wide_panel WHERE period BETWEEN 2022 AND 2024 GROUP BY entity) "
     "ORDER BY rank LIMIT 5")
+ENDPOINT_CHANGE_SQL = _panel_sql("""
+, totals AS (SELECT period, CAST(coalesce(sum(inflow), 0) AS BIGINT) AS inflow,
+                    CAST(coalesce(sum(outflow), 0) AS BIGINT) AS outflow FROM wide_panel GROUP BY period),
+ends AS (
+  SELECT 'inflow' AS measure, max(CASE WHEN period = 2008 THEN inflow END) AS first_value,
+         max(CASE WHEN period = 2024 THEN inflow END) AS last_value FROM totals
+  UNION ALL
+  SELECT 'outflow', max(CASE WHEN period = 2008 THEN outflow END), max(CASE WHEN period = 2024 THEN outflow END)
+  FROM totals)
+SELECT measure, first_value, last_value,
+       CASE WHEN first_value <> 0 THEN 100.0 * (CAST(last_value AS DOUBLE) / first_value - 1) END AS pct_change
+FROM ends""")
+TOP_ENTITY_HISTORY_SQL = _panel_sql("""
+, top AS (
+  SELECT CAST(row_number() OVER (ORDER BY mean_net DESC NULLS LAST, entity) AS INT) AS rank, entity
+  FROM (SELECT entity, avg(net) AS mean_net FROM wide_panel WHERE period BETWEEN 2022 AND 2024 GROUP BY entity)
+  ORDER BY rank LIMIT 5)
+SELECT t.rank, w.entity, w.period, w.net, w.net_per_1000 FROM wide_panel w JOIN top t USING (entity)""")

@@ -168,3 +168,19 @@ net_balance AS (
          CAST(sum(CASE WHEN type_id = 1 THEN amount ELSE 0 END) AS BIGINT) AS inflow,
          CAST(sum(CASE WHEN type_id = 2 THEN amount ELSE 0 END) AS BIGINT) AS outflow
   FROM fact_flow GROUP BY entity_id, time_id)"""
+
+# DuckDB statements for the catalogue dimensions and the horizon extension.
+DIM_FLOW_TYPE_SQL = """
+SELECT CAST(CASE measure WHEN 'inflow' THEN 1 WHEN 'outflow' THEN 2 END AS INT) AS type_id, measure AS name,
+       'migration flow' AS category FROM dataset_specs WHERE kind = 'flow'"""
+DIM_SOURCE_SQL = """
+SELECT source_id, description AS name, dataset, kind,
+       array_to_string(list_transform(filter, lambda f: f.dim || '=' || f.value), ', ') AS filter_text
+FROM dataset_specs"""
+DIM_INDICATOR_SQL = """
+SELECT CAST(CASE measure WHEN 'population' THEN 1 WHEN 'gdp' THEN 2 WHEN 'unemployment' THEN 3 END AS INT)
+       AS indicator_id, measure AS name, unit, description FROM dataset_specs WHERE kind = 'indicator'"""
+EXTEND_TIME_DIM_SQL = """
+SELECT CAST(p - 2007 AS INT) AS time_id, CAST(p AS INT) AS period, CAST(NULL AS INT) AS quarter,
+       CAST(NULL AS INT) AS month
+FROM range(2025, 2030) t(p) WHERE p NOT IN (SELECT period FROM time_periods)"""

@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same
-from cubewright.operators import forecast, star, trends
+from cubewright.operators import forecast, star, trends, warehouse
 from cubewright.plans import analysis, forecasting, warehouse_queries
 
 ORACLES = [
@@ -21,6 +21,12 @@ ORACLES = [
     ("top_net_entities", analysis.top_net_entities, trends.TOP_NET_ENTITIES_SQL),
     ("series_eligibility", forecasting.series_eligibility, forecast.SERIES_ELIGIBILITY_SQL),
     ("holdout_split", forecasting.holdout_split, forecast.HOLDOUT_SPLIT_SQL),
+    ("dim_flow_type", warehouse_queries.dim_flow_type, warehouse.DIM_FLOW_TYPE_SQL),
+    ("dim_source", warehouse_queries.dim_source, warehouse.DIM_SOURCE_SQL),
+    ("dim_indicator", warehouse_queries.dim_indicator, warehouse.DIM_INDICATOR_SQL),
+    ("extend_time_dim", warehouse_queries.extend_time_dim, warehouse.EXTEND_TIME_DIM_SQL),
+    ("endpoint_change", analysis.endpoint_change, trends.ENDPOINT_CHANGE_SQL),
+    ("top_entity_history", analysis.top_entity_history, trends.TOP_ENTITY_HISTORY_SQL),
 ]
 
 
