@@ -68,11 +68,11 @@ class _Steps:
 
 
 def _write_recorded(store: TableStore, fp: str, name: str, df: DataFrame, progress: dict, steps: _Steps,
-                    count: bool = True):
+                    count: bool = True, known: int | None = None):
     if name in progress:
         return progress[name]
     path = store.write_version(name, df, fp)
-    n = store.spark.read.parquet(path).count() if count else -1
+    n = known if known is not None else (store.spark.read.parquet(path).count() if count else -1)
     store.record(fp, name, path, n)
     progress[name] = (path, n)
     steps.tick()
@@ -108,7 +108,7 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
     counts = {r.table_name: r.row_count for r in star.table_counts(plain).collect()}
     if clean:
         for name in WAREHOUSE_TABLES:
-            _write_recorded(store, fp, name, plain[name], progress, steps)
+            _write_recorded(store, fp, name, plain[name], progress, steps, known=counts[name])
         carry.update({k: progress[k] for k in WAREHOUSE_TABLES})
         store.commit(fp, carry)
     for v in tables.values():
