@@ -24,7 +24,7 @@ from cubewright.llm.storage import stored
 from cubewright.llm.words import HashSet, Words, chunks, find_words, spaced_words
 
 ORDER = 6                 # bytes of context
-RESTAURANTS = 1 << 16     # per context length, at most
+RESTAURANTS = 1 << 15     # per context length, at most
 FREQUENT = 1 << 22        # words with at least this share of all tokens are broadcast
 END = 10                  # closes every text; words hold no line breaks
 DISCOUNT = (0.1, 0.2, 0.3, 0.4, 0.5, 0.5, 0.5)
@@ -83,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for back in range(ORDER, -1, -1):
                 run = (run << np.uint64(8)) | letters[at - back]
             parts[1].append(_tally(run))
-            if len(parts[0]) == 16:
+            if len(parts[0]) == 6:
                 merge()
     merge()
     for kind in (0, 1):
@@ -96,24 +96,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Restaurants:
-    """Restaurants in order of context length, and their dishes: `customers` who came for `dish` to `place`."""
+    """Restaurants in order of context length, and their dishes: `customers` who came for `dish` to `place`.
+
+    Dishes are numbered bytes; one more of the `width` numbers stands for any byte never seen.
+    """
 
     parent: np.ndarray
     depth: np.ndarray
     place: np.ndarray
     dish: np.ndarray
     customers: np.ndarray
+    width: int
 
     def seat(self, seed: int) -> np.ndarray:
-        """Sample seatings by Gibbs sweeps and average their predictive probabilities (restaurant, byte)."""
+        """Sample seatings by Gibbs sweeps and average their predictive probabilities (restaurant, dish)."""
         rng = np.random.default_rng(seed)
         n, discount = len(self.parent), np.array(DISCOUNT, np.float32)[self.depth]
-        came = np.zeros((n, 256), np.float32)
+        came = np.zeros((n, self.width), np.float32)
         came[self.place, self.dish] = self.customers
         tables = np.minimum(came, np.float32(1))
-        average = np.zeros((n, 256), np.float32)
+        average = np.zeros((n, self.width), np.float32)
         levels = [np.flatnonzero(self.depth == k) for k in range(ORDER + 1)]
-        predictive = np.full((n, 256), 1 / 256, np.float32)
+        predictive = np.full((n, self.width), 1 / 256, np.float32)
         for sweep in range(BURN_IN + SAMPLES):
             seated = came.copy()
             for level in reversed(levels):
@@ -165,18 +169,20 @@ def _seat(customers: np.ndarray, tables: np.ndarray, above: np.ndarray, discount
 class LetterModel:
     """log10 probabilities per restaurant, and the way from a restaurant to that of a longer context."""
 
-    longer: np.ndarray   # (restaurant, older byte) -> restaurant, or the last, dead one
+    number: np.ndarray   # of each byte
+    longer: np.ndarray   # (restaurant, older byte's number) -> restaurant, or the last, dead one
     log10: np.ndarray
 
     def score(self, words: Words) -> np.ndarray:
         letters, at = spell(words)
+        ends = np.flatnonzero(letters[at] == END)
+        letters = self.number[letters]
         now = np.zeros(len(at), np.int32)
         best, dead = now.copy(), len(self.longer) - 1
         for back in range(1, ORDER + 1):
             now = self.longer[now, letters[at - back]]
             alive = now != dead
             best[alive] = now[alive]
-        ends = np.flatnonzero(letters[at] == END)
         return np.add.reduceat(self.log10[best, letters[at]].astype(float), np.append(0, ends[:-1] + 1))
 
 
@@ -192,21 +198,25 @@ def _restaurants(spark: SparkSession, runs: DataFrame) -> LetterModel:
         (F.col("all") >= total / RESTAURANTS) | (F.col("depth") == 0))
     rows = dishes.join(open_places, ["depth", "context"]).select("depth", "context", "dish", "n").toPandas()
     places = rows[["depth", "context"]].drop_duplicates().sort_values(["depth", "context"])
-    depth, contexts = places["depth"].to_numpy(), places["context"].to_numpy()
-    number = {key: k for k, key in enumerate(zip(depth.tolist(), contexts.tolist()))} or {(0, 0): 0}
-    longer = np.full((len(number) + 1, 256), len(number), np.int32)
-    parent = np.zeros(len(number), np.int64)
-    for (k, c), at in number.items():
+    known = {key: k for k, key in enumerate(zip(places["depth"].tolist(), places["context"].tolist()))} or {(0, 0): 0}
+    seen = np.unique(rows["dish"].to_numpy().astype(np.int64))
+    width = len(seen) + 1
+    number = np.full(256, len(seen), np.uint8 if width < 256 else np.int16)
+    number[seen] = np.arange(len(seen))
+    longer = np.full((len(known) + 1, width), len(known), np.int32)
+    parent = np.zeros(len(known), np.int64)
+    for (k, c), at in known.items():
         if k:
-            parent[at] = number[k - 1, c & ((1 << 8 * (k - 1)) - 1)]
-            longer[parent[at], c >> 8 * (k - 1)] = at
-    place = np.array([number[key] for key in zip(rows["depth"].tolist(), rows["context"].tolist())], np.int64)
-    came = np.zeros((len(number), 256), np.int64)
-    came[place, rows["dish"].to_numpy()] = rows["n"].to_numpy()
-    own = came.copy()
-    np.subtract.at(own, parent[1:], came[1:])
-    place, dish = np.nonzero(own)
-    tree = spark.sparkContext.broadcast((parent, np.array([k for k, _ in number]), place, dish, own[place, dish]))
+            parent[at] = known[k - 1, c & ((1 << 8 * (k - 1)) - 1)]
+            longer[parent[at], number[c >> 8 * (k - 1)]] = at
+    place = np.array([known[key] for key in zip(rows["depth"].tolist(), rows["context"].tolist())], np.int64)
+    order = np.argsort(place * width + number[rows["dish"].to_numpy().astype(np.int64)])
+    place, dish = place[order], number[rows["dish"].to_numpy().astype(np.int64)][order].astype(np.int64)
+    came = rows["n"].to_numpy()[order]
+    deep = np.flatnonzero(place > 0)
+    own = came.copy()  # customers of longer contexts sit in those contexts' restaurants
+    np.subtract.at(own, np.searchsorted(place * width + dish, parent[place[deep]] * width + dish[deep]), came[deep])
+    tree = spark.sparkContext.broadcast((parent, np.array([k for k, _ in known]), place, dish, own, width))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,8 +224,8 @@ def _restaurants(spark: SparkSession, runs: DataFrame) -> LetterModel:
                 yield pa.RecordBatch.from_pydict({"p": [Restaurants(*tree.value).seat(chain).tobytes()]})
 
     chains = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(sample, "p binary").collect()
-    average = sum(np.frombuffer(row.p, np.float32).reshape(-1, 256) for row in chains) / CHAINS
-    return LetterModel(longer, np.log10(average))
+    average = sum(np.frombuffer(row.p, np.float32).reshape(-1, width) for row in chains) / CHAINS
+    return LetterModel(number, longer, np.log10(average))
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -241,11 +251,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     often = often.sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     model = _restaurants(spark, counts.where("kind = 1"))
     shared = spark.sparkContext.broadcast(
-        (model.longer, model.log10, often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()))
+        (model.number, model.longer, model.log10, often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longer, log10, known, seen = shared.value
-        letters, known, logs = LetterModel(longer, log10), HashSet(known), np.log10(seen + 0.5) - scale
+        number, longer, log10, known, seen = shared.value
+        letters, known, logs = LetterModel(number, longer, log10), HashSet(known), np.log10(seen + 0.5) - scale
         for batch in batches:
             for begin, end, data, offsets in chunks(batch["text"]):
                 part = batch.slice(begin, end - begin)
