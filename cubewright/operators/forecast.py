@@ -80,8 +80,12 @@ def align_covariates(series: DataFrame, filled: DataFrame) -> DataFrame:
     return x.select(*SERIES, "period", "y", "gdp", "unemployment", complete.alias("complete"))
 
 
-def extrapolate_covariates(filled: DataFrame, entity: DataFrame, h: int = HORIZON) -> DataFrame:
-    """Linear least-squares trend of gdp and unemployment per entity, projected h years."""
+def extrapolate_covariates(filled: DataFrame, entity: DataFrame, h: int = HORIZON,
+                           first: int | None = None) -> DataFrame:
+    """Linear least-squares trend of gdp and unemployment per entity, projected h years.
+
+    The years follow the latest one of each series, or start at `first`.
+    """
     codes = C.broadcast_if_small(entity.select(F.col("code").alias("geo")))
     x = filled.where(F.col("measure").isin("gdp", "unemployment")).join(codes, "geo", "left_semi")
     y, t = F.col("filled"), F.col("period").cast("double")
@@ -89,8 +93,9 @@ def extrapolate_covariates(filled: DataFrame, entity: DataFrame, h: int = HORIZO
         F.count(y).alias("_n"), F.count_distinct(F.when(y.isNotNull(), F.col("period"))).alias("_np"),
         F.regr_slope(y, t).alias("_b"), F.regr_intercept(y, t).alias("_a"), F.max("period").alias("_last"))
     g = g.where((F.col("_n") >= 2) & (F.col("_np") >= 2))
+    start = F.lit(first) if first is not None else F.col("_last") + 1
     out = g.select(F.col("geo").alias("entity"), "measure", "_a", "_b",
-                   F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + h)).alias("period"))
+                   F.explode(F.sequence(start, start + (h - 1))).alias("period"))
     v = F.col("_a") + F.col("_b") * F.col("period").cast("double")
     v = F.when((F.col("measure") == "unemployment") & (v < 0), F.lit(0.0)).otherwise(v)
     return out.select("entity", "measure", "period", v.alias("value"))

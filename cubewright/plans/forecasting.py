@@ -53,7 +53,8 @@ class ForecastBuild:
 
     @cached_property
     def forest(self) -> DataFrame:
-        return FC.forecast_forest(self.aligned, self.future_covariates)
+        ahead = FC.extrapolate_covariates(self.b.filled, self.b.dim_entity, first=FC.LABEL_BASE + 1)
+        return FC.forecast_forest(self.aligned, ahead)
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -131,3 +131,12 @@ def test_eligibility_and_grouped_fits_independent_of_layout(spark):
     assert a[("S9", "Holt", "full")].ok
     assert ("S4", "Holt", "full") not in a
     assert ("S6", "Holt", "holdout") not in a
+
+
+def test_covariates_reach_the_forecast_years_from_an_older_history(spark):
+    from cubewright.operators import forecast
+    filled = spark.createDataFrame([("gdp", "AT", y, float(y)) for y in range(2010, 2024)],
+                                   "measure string, geo string, period int, filled double")
+    entity = spark.createDataFrame([("AT",)], "code string")
+    ahead = forecast.extrapolate_covariates(filled, entity, first=2025).orderBy("period").collect()
+    assert [(r.period, round(r.value, 6)) for r in ahead] == [(y, float(y)) for y in range(2025, 2030)]
