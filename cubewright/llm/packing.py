@@ -8,6 +8,7 @@ packings from different seeds and pass their best one on to the next island.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ CAPACITY = 2048
 GROUP_PIECES = 4096
 ISLANDS = 3
 ROUNDS = 2
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 
 
 def default_tokenizer() -> str:
@@ -50,11 +51,52 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.cores: dict[str, bytes] = {}
+        self.tails = {t: self._ids(t) for t in ("", ".", ",")}
+        self.plain = self._plain(json.loads(definition))
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _plain(self, definition: dict):
+        """A faster tokenizer for lower-case words of letters alone, where tokens show that they end a word."""
+        from tokenizers import Tokenizer
+        suffix = definition["model"].get("end_of_word_suffix")
+        if not suffix:
+            return None
+        definition["normalizer"] = None
+        definition["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [
+            {"type": "WhitespaceSplit"},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}]}
+        vocabulary = definition["model"]["vocab"]
+        self.closing = np.zeros(max(vocabulary.values()) + len(self.special) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return Tokenizer.from_str(json.dumps(definition))
+
+    def _learn_plain(self, words: list[str]) -> list[str]:
+        """Learn words that are letters, up to a last comma or full stop; returns the others."""
+        if self.plain is None:
+            return words
+        found, others = [], []
+        for word in words:
+            core = word[:-1] if word[-1:] in (".", ",") else word
+            low = core.lower()
+            if low.isalpha() and (low.isascii() or max(low) < "\u0130"):  # beyond, lower case depends on rules
+                found.append((word, low, word[len(core):]))
+            else:
+                others.append(word)
+        fresh = list({low for _, low, _ in found}.difference(self.cores))
+        for begin in range(0, len(fresh), 2000):
+            part = fresh[begin:begin + 2000]
+            ids = np.array(self.plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            data, at = ids.tobytes(), 0
+            for low, end in zip(part, ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist(), strict=True):
+                self.cores[low] = data[at:end]
+                at = end
+        self.known.update((word, self.cores[low] + self.tails[tail]) for word, low, tail in found)
+        return others
+
     def _learn(self, words: list[str]) -> None:
         together = self.tokenizer.encode_batch_fast([f" {self.MARK} ".join(words)], add_special_tokens=False)[0]
         ids = np.array(together.ids, "<u4")
@@ -70,8 +112,8 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        fresh = list(set().union(*split).difference(self.known))
+            self.known, self.cores = {}, {}
+        fresh = self._learn_plain(list(set().union(*split).difference(self.known)))
         for begin in range(0, len(fresh), 2000):
             self._learn(fresh[begin:begin + 2000])
         for text, words in zip(texts, split):
@@ -174,6 +216,9 @@ def evolve(sizes: list[int], seeds: list[np.ndarray], capacity: int, seed: int,
     weights, rng = np.asarray(sizes), np.random.default_rng(seed)
     bound = max(-(-int(weights.sum()) // capacity), int((weights * 2 > capacity).sum()))
     people = [np.asarray(s) for s in seeds]
+    for bins in people:
+        if bins.max() + 1 <= bound:
+            return bins
     while len(people) < population:
         order = np.argsort(-weights * rng.uniform(1 - 0.1 * (len(people) > len(seeds)), 1, len(sizes)), kind="stable")
         bins = np.zeros(len(sizes), np.int64)
