@@ -159,7 +159,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     if window < 2:
         raise ValueError("a repeated span has at least two words")
-    length = max(1, window // 4)
+    length = window // 2
     surveyed = stored(texts.mapInArrow(_survey(window, length), "id long, n_words long, checksum string, marks array<long>"))
     long = surveyed.where((F.col("n_words") >= window) & F.col("id").isNotNull())
     copies = long.groupBy("checksum").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
