@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,8 +123,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets whose shared part is at least `percent` % of their union, by exact counts."""
+def linked_sets(sets: list[np.ndarray], percent: int, asked: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sets whose shared part is at least `percent` % of their union, by exact counts.
+
+    With `asked`, only pairs of one of the first `asked` sets and a later one.
+    """
     size = np.array([len(s) for s in sets])
     _, code = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), size)
@@ -131,25 +135,31 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     holders, per_code = owner[order], np.bincount(code)
     first = np.cumsum(per_code) - per_code
     begin = np.cumsum(size) - size
-    left, right = [], []
-    for k in range(len(sets) - 1):
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in range(len(sets) - 1 if asked is None else asked):
+        after = k + 1 if asked is None else asked
         own = code[begin[k]:begin[k] + size[k]]
         own = own[per_code[own] > 1]
-        shared = np.bincount(holders[spans(first[own], per_code[own])], minlength=len(sets))[k + 1:]
-        near = np.flatnonzero(100 * shared >= percent * (size[k] + size[k + 1:] - shared)) + k + 1
+        shared = np.bincount(holders[spans(first[own], per_code[own])], minlength=len(sets))[after:]
+        near = np.flatnonzero(100 * shared >= percent * (size[k] + size[after:] - shared)) + after
         left.append(np.full(len(near), k))
         right.append(near)
     return np.concatenate(left), np.concatenate(right)
 
 
+def _reached(ids, contents, percent: int, asked: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Documents with links, as (first one reached, document) instead of all pairs."""
+    left, right = linked_sets([np.frombuffer(c, np.uint64) for c in contents], percent, asked)
+    root = local_roots(len(ids), left, right)
+    at = np.flatnonzero(root != np.arange(len(ids)))
+    ids = np.asarray(ids, np.int64)
+    return ids[root[at]], ids[at]
+
+
 def _verify(percent: int):
-    """Links within runs of equal `cluster`, as one row per document and the first one it reaches."""
+    """Links within runs of equal `cluster`."""
     def links(ids: list[int], contents: list[bytes]) -> pa.RecordBatch:
-        left, right = linked_sets([np.frombuffer(c, np.uint64) for c in contents], percent)
-        root = local_roots(len(ids), left, right)
-        at = np.flatnonzero(root != np.arange(len(ids)))
-        ids = np.array(ids, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(ids[root[at]]), pa.array(ids[at])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in _reached(ids, contents, percent)], ["a", "b"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, contents = None, [], []
@@ -180,8 +190,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     has no component and is kept. Other columns are not read.
 
     Clusters of up to 2,000 distinct texts are compared completely. Larger
-    ones are compared in stretches of that length in each of the forest's
-    sorted orders, where the members most alike are next to each other.
+    ones are first compared in stretches of that length in each of the
+    forest's sorted orders, where the members most alike are next to each
+    other. What these links leave outside the cluster's largest group is then
+    compared with the whole cluster, block by block, so no two groups stay
+    apart that a link joins.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stored(_described(texts, shingle, with_sets=False))
@@ -220,7 +233,41 @@ def _links(texts: DataFrame, signed: DataFrame, clusters: DataFrame, shingle: in
                .join(large, "id").join(sets, "id")
                .select(F.concat_ws("-", "component", F.hex(F.substring("key", 1, 1))).alias("cluster"), "key", "id", "content")
                .repartitionByRange("cluster", "key").sortWithinPartitions("cluster", "key"))
-    return found.unionByName(ordered.select("cluster", "id", "content").mapInArrow(verify, "a long, b long"))
+    found = found.unionByName(stored(ordered.select("cluster", "id", "content").mapInArrow(verify, "a long, b long")))
+    rest = stored(_outside_largest(large, found))
+    return found if rest.isEmpty() else found.unionByName(_against_all(rest, large, sets, percent))
+
+
+def _outside_largest(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members that `links` do not join to the largest group of their cluster."""
+    groups = components(links).select(F.col("node").alias("id"), F.col("component").alias("root"))
+    grouped = members.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    largest = (grouped.groupBy("component", "root").agg(F.count("*").alias("n"))
+               .groupBy("component").agg(F.max_by("root", F.struct("n", "root")).alias("largest")))
+    return grouped.join(largest, "component").where("root <> largest").select("component", "id")
+
+
+def _against_all(rest: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between `rest` and all members of the same cluster; each pair of blocks is a group of its own."""
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.count("*") * 2 / CLUSTER).cast("int").alias(name))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["asked", "id"], ascending=[False, True])
+        a, b = _reached(rows["id"], rows["content"], percent, int(rows["asked"].sum()))
+        return pd.DataFrame({"a": a, "b": b})
+
+    def own(n: str) -> F.Column:
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    def each(n: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    sizes = blocks(rest, "n").join(blocks(members, "m"), "component")
+    asked = rest.join(sizes, "component").select("component", "id", F.lit(True).alias("asked"), own("n").alias("x"), each("m").alias("y"))
+    others = members.join(sizes, "component").select("component", "id", F.lit(False).alias("asked"), each("n").alias("x"), own("m").alias("y"))
+    return (asked.unionByName(others).join(sets, "id").groupBy("component", "x", "y")
+            .applyInPandas(compare, "a long, b long"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
