@@ -46,7 +46,14 @@ def rint_long(x: Column) -> Column:
 
 def round2_decimal(x: Column) -> Column:
     """Two-place decimal from a double, halves to even on the exact binary value."""
-    return (F.rint(x * 100.0) / 100.0).try_cast("decimal(18,2)")
+    cents = x * 100.0
+    # What the product lost to rounding: x in two parts whose products with 100 are exact.
+    high = x * 134217729.0 - (x * 134217729.0 - x)
+    lost = (high * 100.0 - cents) + (x - high) * 100.0
+    below = F.floor(cents)
+    half = (cents - below) == 0.5
+    whole = F.when(half & (lost < 0), below).when(half & (lost > 0), below + 1).otherwise(F.rint(cents))
+    return (whole / 100.0).try_cast("decimal(18,2)")
 
 
 def null_safe_text(c: Column) -> Column:

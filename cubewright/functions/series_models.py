@@ -161,12 +161,24 @@ def fit_arima(y: np.ndarray, coarse: int = 40, rounds: int = 8, keep: int = 5):
     obj, nxt, s, lsum = _arma_objective(x, cands[:, 0], cands[:, 1])
     obj = np.where(np.isfinite(obj), obj, np.inf)
     k = int(np.argmin(obj))
-    if not np.isfinite(obj[k]):
+    if not np.isfinite(obj[k]) or _grows_beyond_bound(objective, cands[k], obj[k]):
         return None
     return {"ar": float(cands[k, 0]), "ma": float(cands[k, 1]), "sigma2": float(s[k] / len(x)),
             "objective": float(obj[k]), "next_diff": float(nxt[k]), "last": float(y[-1])}
 
 
+def _grows_beyond_bound(objective, best: np.ndarray, value: float) -> bool:
+    """Whether the likelihood keeps growing towards parameters of size one, as for a straight line.
+
+    A likelihood that merely flattens out there has its maximum at the bound.
+    """
+    at_bound = np.abs(best) >= BOUND - 1e-6
+    nearer = np.where(at_bound, np.sign(best) * (1 - (1 - BOUND) / 100), best)
+    phi = np.array([nearer[0], best[0], nearer[0]])
+    theta = np.array([best[1], nearer[1], nearer[1]])
+    return bool(np.any(at_bound) and np.min(objective(phi, theta)) < value - 1)
+
+
 def arima_forecast(fit: dict, h: int) -> np.ndarray:
     diffs = fit["next_diff"] * fit["ar"] ** np.arange(h)
     return fit["last"] + np.cumsum(diffs)

@@ -105,7 +105,8 @@ FIT_SCHEMA = ("entity string, flow_type string, method string, scope string, ok
               "p1 double, p2 double, sse double, rmse double, forecast array<double>")
 
 
-def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_test: int):
+def _fit_groups(methods: tuple[str, ...] | None, scopes: tuple[str, ...], h: int, n_test: int):
+    """Fit the given methods to a series, or the one that its column `method` names."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         y = pdf["y"].to_numpy(dtype=float)
@@ -122,7 +123,7 @@ def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_tes
                 train, test, steps = y[:-n_test], y[-n_test:], n_test
             else:
                 train, test, steps = y, None, h
-            for method in methods:
+            for method in methods or (pdf["method"].iloc[0],):
                 fit = M.fit_arima(train) if method == "ARIMA" else M.fit_holt(train)
                 if fit is None:
                     rows.append((*key, method, scope, False, None, None, None, None, None))
@@ -161,6 +162,12 @@ def fit_series(series: DataFrame, methods=("ARIMA", "Holt"), scopes=("holdout",
     return x.groupBy(*SERIES).applyInPandas(_fit_groups(tuple(methods), tuple(scopes), h, n_test), FIT_SCHEMA)
 
 
+def refit_chosen(series: DataFrame, choice: DataFrame, h: int = HORIZON) -> DataFrame:
+    """Fit every series' chosen model, and no other, to its full history."""
+    x = series.select(*SERIES, "period", "y").join(choice.select(*SERIES, "method"), SERIES)
+    return _spread(x, SERIES).groupBy(*SERIES).applyInPandas(_fit_groups(None, ("full",), h, N_TEST), FIT_SCHEMA)
+
+
 def _explode_forecast(fits: DataFrame) -> DataFrame:
     return fits.select("*", F.posexplode("forecast").alias("_i", "_v")).withColumn(
         "step", (F.col("_i") + 1).cast("int")).withColumn(

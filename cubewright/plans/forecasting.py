@@ -18,7 +18,7 @@ from cubewright.session import materialize
 class ForecastBuild:
     """The forecast flow wired once over a warehouse build."""
 
-    def __init__(self, build: WarehouseBuild, methods=("ARIMA", "Holt"), scopes=("holdout", "full")):
+    def __init__(self, build: WarehouseBuild, methods=("ARIMA", "Holt"), scopes=("holdout",)):
         self.b = build
         self.methods, self.scopes = methods, scopes
 
@@ -32,7 +32,7 @@ class ForecastBuild:
 
     @cached_property
     def fits(self) -> DataFrame:
-        """Model fits, computed once: both the model choice and the refit read them."""
+        """Model fits, computed once for all that read them."""
         return materialize(FC.fit_series(self.series, self.methods, self.scopes))
 
     @cached_property
@@ -41,7 +41,7 @@ class ForecastBuild:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return FC.forecast_selected(self.choice, self.fits)
+        return FC.forecast_selected(self.choice, materialize(FC.refit_chosen(self.series, self.choice)))
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -53,8 +53,9 @@ class ForecastBuild:
 
     @cached_property
     def forest(self) -> DataFrame:
+        """Forest forecasts, grown once: numbering the forecast fact reads them twice."""
         ahead = FC.extrapolate_covariates(self.b.filled, self.b.dim_entity, first=FC.LABEL_BASE + 1)
-        return FC.forecast_forest(self.aligned, ahead)
+        return materialize(FC.forecast_forest(self.aligned, ahead))
 
     @cached_property
     def fact(self) -> DataFrame:

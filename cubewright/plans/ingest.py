@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.operators import cubes, deliveries, gaps, validation
 from cubewright.session import apply_job_conf, unique_name, work_root
+from cubewright.sources.store import TableStore
 from cubewright.sources.tables import read_deliveries
 
 
@@ -43,13 +44,15 @@ def headline_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cubes.headline_cells(d.lines, d.files, d.specs, d.geo)
 
 
-def cell_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Conflict report; the conflicting cells are written to a quarantine table."""
+def cell_conflicts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Conflict report; the conflicting cells themselves become the store's table `quarantined_cells`."""
     d = _inputs(spark, folder)
-    cells = cubes.headline_cells(d.lines, d.files, d.specs, d.geo)
-    target = f"{work_root(spark)}/quarantine/{unique_name('cells')}"
-    cubes.quarantined_cells(cells).write.mode("overwrite").parquet(target)
-    return cubes.cell_conflicts(cells)
+    store = TableStore(spark, root or f"{work_root(spark)}/cubewright/{unique_name('conflicts')}")
+    cells = cubes.quarantined_cells(cubes.headline_cells(d.lines, d.files, d.specs, d.geo))
+    path = store.write_version("quarantined_cells", cells, "conflicts")
+    kept = spark.read.parquet(path)
+    store.commit("conflicts", {**store.current(), "quarantined_cells": (path, kept.count())})
+    return cubes.cell_conflicts(kept)
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +60,6 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
     return cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo))
 
 
-def filled_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The gap-filled long panel with its conflict mark (internal helper)."""
-    d = _inputs(spark, folder)
-    obs = cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo))
-    return gaps.interpolate(obs, gaps.SERIES).withColumn("is_imputed", obs["value"].isNull())
-
-
 def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     d = _inputs(spark, folder)
     return gaps.interpolate_gaps(cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo)))

@@ -8,8 +8,6 @@ never duplicates rows and never exposes a partial table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +22,6 @@ STATE_TABLES = ["audit", "cells", "filled"]
 RESULT_SCHEMA = "table_name string, row_count bigint, written boolean"
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised when a load is asked to stop after a number of steps."""
-
-
 def default_root(spark: SparkSession, job: str) -> str:
     """A fresh store folder for one job run under the shared work folder."""
     return f"{work_root(spark)}/cubewright/{unique_name(job)}"
@@ -55,19 +49,7 @@ def _result(spark: SparkSession, rows: list[tuple[str, int, bool]]) -> DataFrame
     return spark.createDataFrame([(n, int(c), bool(w)) for n, c, w in rows], RESULT_SCHEMA)
 
 
-class _Steps:
-    """Counts finished steps and stops the run after a given number (for restart drills)."""
-
-    def __init__(self, stop_after: int | None):
-        self.stop_after, self.done = stop_after, 0
-
-    def tick(self):
-        self.done += 1
-        if self.stop_after is not None and self.done >= self.stop_after:
-            raise LoadInterrupted(f"stopped after {self.done} steps")
-
-
-def _write_recorded(store: TableStore, fp: str, name: str, df: DataFrame, progress: dict, steps: _Steps,
+def _write_recorded(store: TableStore, fp: str, name: str, df: DataFrame, progress: dict,
                     count: bool = True, known: int | None = None):
     if name in progress:
         return progress[name]
@@ -75,16 +57,11 @@ def _write_recorded(store: TableStore, fp: str, name: str, df: DataFrame, progre
     n = known if known is not None else (store.spark.read.parquet(path).count() if count else -1)
     store.record(fp, name, path, n)
     progress[name] = (path, n)
-    steps.tick()
     return progress[name]
 
 
-def _carry(m: dict | None) -> dict[str, tuple[str, int]]:
-    return {k: (v, m["counts"][k]) for k, v in m["tables"].items()} if m else {}
-
-
-def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState, progress: dict,
-            steps: _Steps) -> list[tuple[str, int, bool]]:
+def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
+            progress: dict) -> list[tuple[str, int, bool]]:
     """Write and commit the panel state, validate the warehouse, then write and commit its tables.
 
     The state (audit, cells, filled panel) and the quarantine are committed
@@ -92,10 +69,11 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
     the seven warehouse tables are replaced only when every check is clean.
     """
     for name, df in (("audit", state.audit), ("cells", state.cells), ("filled", state.filled)):
-        _write_recorded(store, fp, name, df, progress, steps, count=False)
+        _write_recorded(store, fp, name, df, progress, count=False)
     cells = spark.read.parquet(progress["cells"][0])
-    _write_recorded(store, fp, "quarantine", cubes.cell_conflicts(cells), progress, steps)
-    carry = _carry(store.manifest())
+    _write_recorded(store, fp, "quarantine", cubes.cell_conflicts(cells), progress)
+    state.release()
+    carry = store.current()
     carry.update({k: progress[k] for k in STATE_TABLES + ["quarantine"]})
     store.commit(fp, carry)
     filled = spark.read.parquet(progress["filled"][0])
@@ -108,7 +86,7 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
     counts = {r.table_name: r.row_count for r in star.table_counts(plain).collect()}
     if clean:
         for name in WAREHOUSE_TABLES:
-            _write_recorded(store, fp, name, plain[name], progress, steps, known=counts[name])
+            _write_recorded(store, fp, name, plain[name], progress, known=counts[name])
         carry.update({k: progress[k] for k in WAREHOUSE_TABLES})
         store.commit(fp, carry)
     for v in tables.values():
@@ -122,7 +100,7 @@ def _loaded(m: dict | None, fp: str, names) -> bool:
     return m is not None and all(n in m["tables"] and f"fp={fp}/" in m["tables"][n] for n in names)
 
 
-def run_load(spark: SparkSession, d: Deliveries, store: TableStore, stop_after: int | None = None) -> DataFrame:
+def run_load(spark: SparkSession, d: Deliveries, store: TableStore) -> DataFrame:
     """Validate deliveries, build the warehouse, check it and write it, resuming recorded progress.
 
     A rerun over the same input finds its committed state and tables and
@@ -137,12 +115,11 @@ def run_load(spark: SparkSession, d: Deliveries, store: TableStore, stop_after:
     progress = store.progress(fp)
     if _loaded(m, fp, STATE_TABLES + ["quarantine"]):
         progress.update({t: (m["tables"][t], m["counts"][t]) for t in STATE_TABLES + ["quarantine"]})
-    steps = _Steps(stop_after)
     if all(t in progress for t in STATE_TABLES):
         state = PanelState(*[spark.read.parquet(progress[t][0]) for t in STATE_TABLES])
     else:
         state, _ = merge(PanelState.empty(spark), d.lines, d.files, d.specs, d.geo)
-    return _result(spark, _finish(spark, store, fp, d, state, progress, steps))
+    return _result(spark, _finish(spark, store, fp, d, state, progress))
 
 
 def run_incremental(spark: SparkSession, d: Deliveries, store: TableStore) -> DataFrame:
@@ -157,7 +134,7 @@ def run_incremental(spark: SparkSession, d: Deliveries, store: TableStore) -> Da
     progress = store.progress(fp)
     if not changed:
         return run_load(spark, d, store)
-    return _result(spark, _finish(spark, store, fp, d, new_state, progress, _Steps(None)))
+    return _result(spark, _finish(spark, store, fp, d, new_state, progress))
 
 
 # ------------------------------------------------------------------ queries
@@ -208,7 +185,7 @@ def analyse_warehouse(spark: SparkSession, store: TableStore, d: Deliveries) ->
     top = trends.top_net_entities(means)
     profile = trends.entity_profile(panel)
     z = stats.standardized_features(profile).persist()
-    assign = cluster.kmeans_assign(z).persist()
+    assign = cluster.kmeans_assign(z)
     outputs = {
         "period_totals": totals, "endpoint_change": trends.endpoint_change(totals),
         "recent_net_mean": means, "top_net_entities": top,
@@ -222,10 +199,9 @@ def analyse_warehouse(spark: SparkSession, store: TableStore, d: Deliveries) ->
     written = {}
     for name, df in outputs.items():
         written[f"analysis_{name}"] = (store.write_version(f"analysis_{name}", df, fp), -1)
-    current = store.manifest()
-    carry = {k: (v, current["counts"][k]) for k, v in current["tables"].items()} if current else {}
-    carry.update(written)
-    store.commit(fp, carry)
+    store.commit(fp, {**store.current(), **written})
+    z.unpersist()
+    assign.unpersist()
     prof = spark.read.parquet(written["analysis_entity_profile"][0])
     labels = spark.read.parquet(written["analysis_kmeans_assign"][0])
     return prof.join(labels, "entity", "left")
@@ -254,19 +230,33 @@ def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ forecasts
 
 
+def extend_stored_time(store: TableStore, time_periods: DataFrame, fp: str) -> DataFrame:
+    """Append the forecast years that the stored time dimension lacks, and return them.
+
+    A store without a time dimension starts from `time_periods`.
+    """
+    time = store.read("time_dim")
+    known = time is not None
+    time = time if known else time_periods
+    extra = warehouse.extend_time_dim(time)
+    if not known or not extra.isEmpty():
+        path = store.write_version("time_dim", time.unionByName(extra), fp)
+        store.commit(fp, {**store.current(), "time_dim": (path, store.spark.read.parquet(path).count())})
+    return extra
+
+
+def extend_time_dim(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append the missing forecast years to the store's time dimension; a rerun appends nothing."""
+    apply_job_conf(spark)
+    store = TableStore(spark, root or default_root(spark, "time"))
+    return extend_stored_time(store, read_table(spark, folder, "time_periods"), "time")
+
+
 def publish(spark: SparkSession, store: TableStore, fact: DataFrame, time_periods: DataFrame,
             entity: DataFrame, types: DataFrame, fp: str) -> DataFrame:
     """Extend the stored time dimension, check forecast keys, then replace the forecast set atomically."""
-    m = store.manifest()
-    carry = {k: (v, m["counts"][k]) for k, v in m["tables"].items()} if m else {}
-    time = store.read("time_dim") if m and "time_dim" in m["tables"] else time_periods
-    extra = warehouse.extend_time_dim(time).persist()
-    n_new = extra.count()
-    if n_new or "time_dim" not in carry:
-        path = store.write_version("time_dim", time.unionByName(extra), fp)
-        carry["time_dim"] = (path, spark.read.parquet(path).count())
-        store.commit(fp, carry)
-    time_ext = spark.read.parquet(carry["time_dim"][0])
+    n_new = extend_stored_time(store, time_periods, fp).count()
+    time_ext = store.read("time_dim")
     fact = fact.persist()
     orphans = integrity.orphan_facts({"fact_forecast": fact, "dim_entity": entity,
                                       "dim_time_extended": time_ext, "dim_flow_type": types})
@@ -274,15 +264,16 @@ def publish(spark: SparkSession, store: TableStore, fact: DataFrame, time_period
     n_fact = fact.count()
     if ok:
         path = store.write_version("fact_forecast", fact, fp)
-        carry["fact_forecast"] = (path, n_fact)
-        store.commit(fp, carry)
+        store.commit(fp, {**store.current(), "fact_forecast": (path, n_fact)})
     fact.unpersist()
-    extra.unpersist()
     return _result(spark, [("time_dim", n_new, n_new > 0), ("fact_forecast", n_fact, ok)])
 
 
 def forecast_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Reread the cubes, fit and choose models, add forests, report quality and publish."""
+    """Reread the cubes, fit and choose models, add forests, report quality and publish.
+
+    The reports are committed first, as tables `report_*`, so they can be read even when publishing fails.
+    """
     from cubewright.plans.build import WarehouseBuild
     from cubewright.plans.forecasting import ForecastBuild
     store = TableStore(spark, root or default_root(spark, "forecast"))
@@ -295,9 +286,10 @@ def forecast_and_publish(spark: SparkSession, folder: str, root: str | None = No
     choice = FC.select_model(fb.eligibility, FC.holdout_rmse(fits))
     report = {"select_model": choice, "error_summary": FC.error_summary(choice),
               "method_counts": FC.method_counts(choice), "best_fit_series": FC.best_fit_series(choice)}
-    for name, df in report.items():
-        store.write_version(f"report_{name}", df, fp)
-    fact = FC.fact_forecast(FC.forecast_selected(choice, fits), fb.forest, b.dim_entity)
+    written = {f"report_{name}": (store.write_version(f"report_{name}", df, fp), -1) for name, df in report.items()}
+    store.commit(fp, {**store.current(), **written})
+    refits = spark.read.parquet(store.write_version("model_refits", FC.refit_chosen(fb.series, choice), fp))
+    fact = FC.fact_forecast(FC.forecast_selected(choice, refits), fb.forest, b.dim_entity)
     publish(spark, store, fact, d.time, b.dim_entity, b.dim_flow_type, fp)
     out = store.read("fact_forecast")
     return out if out is not None else spark.createDataFrame([], fact.schema)
@@ -316,14 +308,14 @@ def publish_forecasts(spark: SparkSession, folder: str, root: str | None = None)
 
 def forecast_lookup(spark: SparkSession, folder: str, code: str | None = None, flow_type: str = "inflow",
                     root: str | None = None) -> DataFrame:
-    """Published forecasts of one entity and flow type (default: the entity with id 1, inflow)."""
+    """Published forecasts of one entity and flow type (default: the entity with id 1, inflow).
+
+    Reads the store's published set; a store without one gets it first.
+    """
     root = root or default_root(spark, "lookup")
-    forecast_and_publish(spark, folder, root)
+    if TableStore(spark, root).read("fact_forecast") is None:
+        forecast_and_publish(spark, folder, root)
     store = TableStore(spark, root)
     d = read_deliveries(spark, folder)
     entity = warehouse.dim_entity(d.geo)
     return FC.forecast_lookup(store.read("fact_forecast"), entity, warehouse.dim_flow_type(d.specs), code, flow_type)
-
-
-def _fp_text(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:12]

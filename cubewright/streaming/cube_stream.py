@@ -48,6 +48,7 @@ def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame, specs: Da
     written = {}
     for name, df in out.items():
         written[name] = (store.write_version(name, df, tag), -1)
+    state.release()
     if publish_net:
         filled = store.spark.read.parquet(written["filled"][0])
         written["net_balance"] = (store.write_version("net_balance", net_view(filled, specs, geo), tag), -1)

@@ -52,6 +52,31 @@ def test_arima_constant_series_fails():
     assert M.fit_arima(np.array([1.0, np.nan, 3, 4, 5])) is None
 
 
+def test_arima_without_a_maximum_fails():
+    line = 5.0 + 3.0 * np.arange(12)
+    assert M.fit_arima(line) is None
+    assert M.fit_arima(np.cumsum(np.where(np.arange(12) % 2, 4.0, -4.0))) is None
+    noisy = np.random.default_rng(2).normal(size=(40, 17)).cumsum(axis=1)
+    assert all(M.fit_arima(y) is not None for y in noisy)
+
+
+def test_money_rounds_the_exact_value(spark):
+    from cubewright.functions.columns import round2_decimal
+    values = [2.675, 0.125, 0.375, 1.005, 2.665, -2.675, 1234567.885, 0.0, 99.999]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [float(r[0]) for r in df.select(round2_decimal(df.v)).collect()] == [round(v, 2) for v in values]
+
+
+def test_refit_uses_the_chosen_model_only(spark):
+    rows = [(e, "inflow", 2008 + i, 100.0 + 7 * i + (i % 3)) for e in "AB" for i in range(9)]
+    series = spark.createDataFrame(rows, "entity string, flow_type string, period int, y double")
+    choice = spark.createDataFrame([("A", "inflow", "Holt"), ("B", "inflow", "ARIMA")],
+                                   "entity string, flow_type string, method string")
+    fits = FC.refit_chosen(series, choice)
+    assert sorted((r.entity, r.method, r.scope) for r in fits.collect()) == [("A", "Holt", "full"), ("B", "ARIMA", "full")]
+    assert FC.forecast_selected(choice, fits).count() == 10
+
+
 def test_holt_fixed_parameters():
     level, trend, sse = M._holt_states(Y, 0.5, 0.3, 90.0, 10.0)
     assert sse == pytest.approx(177.602150, abs=1e-6)
