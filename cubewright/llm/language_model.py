@@ -2,30 +2,33 @@
 
 Each context of up to six preceding bytes is a restaurant whose customers are
 the bytes that follow it; every new table sends a customer on to the restaurant
-of the context without its oldest byte. A context that fewer than one in
-`RESTAURANTS` of all bytes follow has no restaurant of its own, and its
-customers sit with its parent. So the model's size has a bound that does not
-depend on the corpus, while every training text counts. Words never seen in
-training are spelled out like all others.
+of the context without its oldest byte. Every context of the training texts has
+a restaurant, however rare it is, so the model grows with the corpus. It is a
+Spark table: contexts that end in the same `SHARED` + 1 bytes are seated in one
+task, and only the restaurants of shorter contexts, whose number the alphabet
+bounds, are seated in one place. Words never seen in training are spelled out
+like all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubewright.llm.sampling import held_out
 from cubewright.llm.storage import stored
-from cubewright.llm.words import HashSet, Words, chunks, find_words, spaced_words
+from cubewright.llm.words import HashSet, Words, chunks, find_words, mix, spaced_words
 
 ORDER = 6                 # bytes of context
-RESTAURANTS = 1 << 15     # per context length, at most
-FREQUENT = 1 << 22        # words with at least this share of all tokens are broadcast
+SHARED = 2                # bytes of the contexts that are seated in one place
+RUNS = 200_000            # distinct byte runs that one task seats, about
+TALLY = 1 << 20           # distinct words or byte runs that a task counts before it passes them on
+FREQUENT = 1 << 22        # words with at least this share of all tokens are broadcast, the others joined
+FREQUENT_RUNS = 1 << 23   # the same for byte runs
 END = 10                  # closes every text; words hold no line breaks
 DISCOUNT = (0.1, 0.2, 0.3, 0.4, 0.5, 0.5, 0.5)
 STRENGTH = 1.0
@@ -58,87 +61,115 @@ def spell(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, np.flatnonzero(to_predict)
 
 
+def byte_runs(letters: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each byte to predict and the `ORDER` before it as one integer, the byte itself lowest."""
+    run = np.zeros(len(at), np.uint64)
+    for back in range(ORDER, -1, -1):
+        run = (run << np.uint64(8)) | letters[at - back]
+    return run
+
+
 def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     if counts is None:
         return np.unique(keys, return_counts=True)
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, counts).astype(np.int64)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of byte runs of `ORDER` + 1 (kind 1), summed over the partition."""
+    """Counts of words (kind 0) and of byte runs of `ORDER` + 1 (kind 1), summed over the partition.
+
+    Runs of held-out texts are listed too, but count zero times.
+    """
     parts: list[list] = [[], []]
 
-    def merge():
-        for kind in (0, 1):
-            if len(parts[kind]) > 1:
-                parts[kind] = [_tally(*(np.concatenate(c) for c in zip(*parts[kind])))]
+    def merged(kind: int, last: bool) -> Iterator[pa.RecordBatch]:
+        """Merge tallies once the new ones outgrow the merged one, and pass on what grows beyond `TALLY`."""
+        sizes = [len(keys) for keys, _ in parts[kind]]
+        if len(sizes) > 1 and (last or sum(sizes[1:]) > max(sizes[0], TALLY // 4)):
+            parts[kind] = [_tally(*(np.concatenate(c) for c in zip(*parts[kind])))]
+        if sizes and (last or len(parts[kind]) == 1 and len(parts[kind][0][0]) > TALLY):
+            keys, counts = parts[kind].pop()
+            for at in range(0, len(keys), 1 << 16):
+                some = keys[at:at + (1 << 16)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), kind, np.int32)), pa.array(some),
+                                                  pa.array(counts[at:at + (1 << 16)])], ["kind", "key", "n"])
 
     for batch in batches:
-        for _, _, data, offsets in chunks(batch["text"]):
-            words = find_words(data, offsets, spaced_words(lower=True))
-            parts[0].append(_tally(np.append(words.hashes, np.full(len(words.counts), END_WORD))))
+        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+        for begin, end, data, offsets in chunks(batch["text"]):
+            words, apart = find_words(data, offsets, spaced_words(lower=True)), held_out[begin:end]
             letters, at = spell(words)
-            run = np.zeros(len(at), np.uint64)
-            for back in range(ORDER, -1, -1):
-                run = (run << np.uint64(8)) | letters[at - back]
-            parts[1].append(_tally(run))
-            if len(parts[0]) == 6:
-                merge()
-    merge()
+            closing = letters[at] == END
+            unseen = apart[np.cumsum(closing) - closing]
+            runs = byte_runs(letters, at)
+            parts[1].append(_tally(runs[~unseen]))
+            keys = np.unique(runs[unseen])
+            parts[1].append((keys, np.zeros(len(keys), np.int64)))
+            parts[0].append(_tally(np.append(words.hashes[~apart[words.owner()]], np.full((~apart).sum(), END_WORD))))
+            for kind in (0, 1):
+                yield from merged(kind, False)
     for kind in (0, 1):
-        for keys, counts in parts[kind]:
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)),
-                                              pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
+        yield from merged(kind, True)
 
 
 # -- seating ---------------------------------------------------------------------
 
-@dataclass
+def _last(runs: np.ndarray, size: int) -> np.ndarray:
+    return runs & np.uint64((1 << 8 * size) - 1)
+
+
 class Restaurants:
-    """Restaurants in order of context length, and their dishes: `customers` who came for `dish` to `place`.
+    """Restaurants of the contexts of `shortest` to `longest` bytes in which the given runs of bytes begin.
 
-    Dishes are numbered bytes; one more of the `width` numbers stands for any byte never seen.
+    A row is a context and one dish, written as the bytes of both; `customers`
+    came for the dishes of the longest contexts. Dishes without customers are
+    on the menu as well, so that they have a probability.
     """
 
-    parent: np.ndarray
-    depth: np.ndarray
-    place: np.ndarray
-    dish: np.ndarray
-    customers: np.ndarray
-    width: int
-
-    def seat(self, seed: int) -> np.ndarray:
-        """Sample seatings by Gibbs sweeps and average their predictive probabilities (restaurant, dish)."""
+    def __init__(self, runs: np.ndarray, customers: np.ndarray, shortest: int, longest: int):
+        self.depths, self.rows, self.parent = range(shortest, longest + 1), [runs], [np.zeros(0, np.int64)]
+        for depth in range(longest, shortest, -1):
+            rows, self.parent[0] = np.unique(_last(self.rows[0], depth), return_inverse=True)
+            self.rows.insert(0, rows)
+            self.parent.insert(0, np.zeros(0, np.int64))
+        self.place = [np.unique(rows >> np.uint64(8), return_inverse=True)[1] for rows in self.rows]
+        self.customers = customers.astype(float)
+
+    def seat(self, base: np.ndarray | float, seed: int | list[int], samples: int = SAMPLES) -> tuple[np.ndarray, np.ndarray]:
+        """Sample seatings by Gibbs sweeps, given the probabilities `base` above the shortest contexts' rows.
+
+        Returns the tables of the shortest contexts' rows after the last sweep
+        and the average predictive probabilities of the longest contexts' rows.
+        """
         rng = np.random.default_rng(seed)
-        n, discount = len(self.parent), np.array(DISCOUNT, np.float32)[self.depth]
-        came = np.zeros((n, self.width), np.float32)
-        came[self.place, self.dish] = self.customers
-        tables = np.minimum(came, np.float32(1))
-        average = np.zeros((n, self.width), np.float32)
-        levels = [np.flatnonzero(self.depth == k) for k in range(ORDER + 1)]
-        predictive = np.full((n, self.width), 1 / 256, np.float32)
-        for sweep in range(BURN_IN + SAMPLES):
-            seated = came.copy()
-            for level in reversed(levels):
-                above = predictive[self.parent[level]]
-                if level is levels[0]:
-                    above[:] = 1 / 256
-                tables[level] = _seat(seated[level], tables[level], above, discount[level, None], rng)
-                if len(level) and self.depth[level[0]]:
-                    np.add.at(seated, self.parent[level], tables[level])
-            for level in levels:
-                if len(level):
-                    above = predictive[self.parent[level]] if self.depth[level[0]] else 1 / 256
-                    d, total, used = discount[level, None], seated[level].sum(1, keepdims=True), tables[level]
-                    predictive[level] = ((seated[level] - d * used) + (STRENGTH + d * used.sum(1, keepdims=True)) * above
-                                         ) / (STRENGTH + total)
+        levels = range(len(self.rows))
+        tables, seated, above = ([np.zeros(len(rows)) for rows in self.rows] for _ in range(3))
+        average = np.zeros(len(self.rows[-1]))
+        above[0] += base
+        for k in levels[1:]:
+            above[k] = above[k - 1][self.parent[k]]
+        for sweep in range(BURN_IN + samples):
+            came = self.customers
+            for k in reversed(levels):
+                seated[k] = came
+                tables[k] = _seat(came, tables[k], above[k], self.place[k], DISCOUNT[self.depths[k]], rng)
+                if k:
+                    came = np.bincount(self.parent[k], tables[k], len(self.rows[k - 1]))
+            for k in levels:
+                d, place = DISCOUNT[self.depths[k]], self.place[k]
+                total, used = np.bincount(place, seated[k]), np.bincount(place, tables[k])
+                predictive = (seated[k] - d * tables[k] + (STRENGTH + d * used)[place] * above[k]) / (STRENGTH + total)[place]
+                if k < levels[-1]:
+                    above[k + 1] = predictive[self.parent[k + 1]]
             if sweep >= BURN_IN:
-                average += predictive / SAMPLES
-        return average
+                average += predictive / samples
+        return tables[0], average
 
 
-def _seat(customers: np.ndarray, tables: np.ndarray, above: np.ndarray, discount: np.ndarray,
+def _seat(customers: np.ndarray, tables: np.ndarray, above: np.ndarray, place: np.ndarray, d: float,
           rng: np.random.Generator) -> np.ndarray:
     """Seat each dish's customers anew, given the tables of the other dishes; returns tables per dish.
 
@@ -146,86 +177,85 @@ def _seat(customers: np.ndarray, tables: np.ndarray, above: np.ndarray, discount
     the Chinese-restaurant probability, drawn for stretches that grow with the
     number already seated, over which that probability hardly changes.
     """
-    row, dish = np.nonzero(customers)
-    left, d, p = customers[row, dish], discount[row, 0], above[row, dish]
-    others = tables.sum(1)[row] - tables[row, dish]
-    used, seated = np.ones(len(row)), 1.0
-    active = np.flatnonzero(left > 1)
+    others = np.bincount(place, tables)[place] - tables
+    used, seated = np.minimum(customers, 1.0), 1.0
+    active = np.flatnonzero(customers > 1)
     while len(active):
         step = max(1.0, seated // 6)
-        now = np.minimum(step, left[active] - seated)
-        fresh = (STRENGTH + d[active] * (others[active] + used[active])) * p[active]
-        used[active] += rng.binomial(now.astype(np.int64), fresh / (fresh + seated - d[active] * used[active]))
+        fresh = (STRENGTH + d * (others[active] + used[active])) * above[active]
+        chance = fresh / (fresh + seated - d * used[active])
+        if step == 1:
+            used[active] += rng.random(len(active)) < chance
+        else:
+            used[active] += rng.binomial(np.minimum(step, customers[active] - seated).astype(np.int64), chance)
         seated += step
-        active = active[left[active] > seated]
-    out = np.zeros_like(customers)
-    out[row, dish] = used
-    return out
+        active = active[customers[active] > seated]
+    return used
+
+
+def _letters(runs: DataFrame) -> DataFrame:
+    """The log10 probability of each byte run's last byte after the others, with the run's count.
+
+    The shortest contexts are seated first with one customer per longer context
+    and dish, then again with the tables that the longer contexts sent.
+    """
+    spark = runs.sparkSession
+    menu = (runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (SHARED + 2)) - 1).alias("key")).agg(F.sum("n").alias("n"))
+            .groupBy(F.col("key").bitwiseAND((1 << 8 * (SHARED + 1)) - 1).alias("key"))
+            .agg(F.sum((F.col("n") > 0).cast("long")).alias("n")).orderBy("key").toArrow())
+    rows = menu["key"].to_numpy().astype(np.uint64)
+
+    def seat_short(customers: list[np.ndarray]):
+        return spark.sparkContext.broadcast((rows, [
+            Restaurants(rows, came, 0, SHARED).seat(1 / 256, chain)[1] for chain, came in enumerate(customers)]))
+
+    def seat_long(short, samples: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = [(b["key"].to_numpy(), b["n"].to_numpy()) for b in batches if len(b)]
+            if not parts:
+                return
+            keys, counts = (np.concatenate(c) for c in zip(*parts))
+            order = np.argsort(keys)
+            keys, counts = keys[order].astype(np.uint64), counts[order]
+            tree, (known, bases) = Restaurants(keys, counts, SHARED + 1, ORDER), short.value
+            up = np.searchsorted(known, _last(tree.rows[0], SHARED + 1))
+            seats = [tree.seat(base[up], [chain, int(keys[0])], samples) for chain, base in enumerate(bases)]
+            if samples:
+                chance = np.log10(sum(p for _, p in seats) / len(seats))
+                yield pa.RecordBatch.from_pydict({"key": mix(keys).view(np.int64), "n": counts, "log10": chance})
+            else:
+                for chain, (tables, _) in enumerate(seats):
+                    sent = np.bincount(up, tables, len(known)).astype(np.int64)
+                    at = np.flatnonzero(sent)
+                    yield pa.RecordBatch.from_pydict({"chain": np.full(len(at), chain), "row": at, "n": sent[at]})
+        return run
+
+    dealt = runs.repartition(runs.count() // RUNS + 1, F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHARED + 1)) - 1))
+    first = seat_short([menu["n"].to_numpy()] * CHAINS)
+    sent = dealt.mapInArrow(seat_long(first, 0), "chain long, row long, n long").groupBy("chain", "row").agg(F.sum("n").alias("n")).toArrow()
+    customers = np.zeros((CHAINS, len(rows)))
+    customers[sent["chain"].to_numpy(), sent["row"].to_numpy()] = sent["n"].to_numpy()
+    return stored(dealt.mapInArrow(seat_long(seat_short(list(customers)), SAMPLES), "key long, n long, log10 double"))
 
 
 # -- scoring ----------------------------------------------------------------------
 
-@dataclass
-class LetterModel:
-    """log10 probabilities per restaurant, and the way from a restaurant to that of a longer context."""
-
-    number: np.ndarray   # of each byte
-    longer: np.ndarray   # (restaurant, older byte's number) -> restaurant, or the last, dead one
-    log10: np.ndarray
-
-    def score(self, words: Words) -> np.ndarray:
-        letters, at = spell(words)
-        ends = np.flatnonzero(letters[at] == END)
-        letters = self.number[letters]
-        now = np.zeros(len(at), np.int32)
-        best, dead = now.copy(), len(self.longer) - 1
-        for back in range(1, ORDER + 1):
-            now = self.longer[now, letters[at - back]]
-            alive = now != dead
-            best[alive] = now[alive]
-        return np.add.reduceat(self.log10[best, letters[at]].astype(float), np.append(0, ends[:-1] + 1))
-
-
-def _restaurants(spark: SparkSession, runs: DataFrame) -> LetterModel:
-    """Build the tree of contexts from the counts of byte runs and sample its seatings in parallel chains."""
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    context = F.expr("shiftrightunsigned(key, 8) & (shiftleft(1L, depth * 8) - 1L)")
-    dishes = (runs.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("depth"))
-              .groupBy("depth", context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("dish"))
-              .agg(F.sum("n").alias("n")))
-    dishes = stored(dishes)
-    open_places = dishes.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(
-        (F.col("all") >= total / RESTAURANTS) | (F.col("depth") == 0))
-    rows = dishes.join(open_places, ["depth", "context"]).select("depth", "context", "dish", "n").toPandas()
-    places = rows[["depth", "context"]].drop_duplicates().sort_values(["depth", "context"])
-    known = {key: k for k, key in enumerate(zip(places["depth"].tolist(), places["context"].tolist()))} or {(0, 0): 0}
-    seen = np.unique(rows["dish"].to_numpy().astype(np.int64))
-    width = len(seen) + 1
-    number = np.full(256, len(seen), np.uint8 if width < 256 else np.int16)
-    number[seen] = np.arange(len(seen))
-    longer = np.full((len(known) + 1, width), len(known), np.int32)
-    parent = np.zeros(len(known), np.int64)
-    for (k, c), at in known.items():
-        if k:
-            parent[at] = known[k - 1, c & ((1 << 8 * (k - 1)) - 1)]
-            longer[parent[at], number[c >> 8 * (k - 1)]] = at
-    place = np.array([known[key] for key in zip(rows["depth"].tolist(), rows["context"].tolist())], np.int64)
-    order = np.argsort(place * width + number[rows["dish"].to_numpy().astype(np.int64)])
-    place, dish = place[order], number[rows["dish"].to_numpy().astype(np.int64)][order].astype(np.int64)
-    came = rows["n"].to_numpy()[order]
-    deep = np.flatnonzero(place > 0)
-    own = came.copy()  # customers of longer contexts sit in those contexts' restaurants
-    np.subtract.at(own, np.searchsorted(place * width + dish, parent[place[deep]] * width + dish[deep]), came[deep])
-    tree = spark.sparkContext.broadcast((parent, np.array([k for k, _ in known]), place, dish, own, width))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chain in batch["id"].to_pylist():
-                yield pa.RecordBatch.from_pydict({"p": [Restaurants(*tree.value).seat(chain).tobytes()]})
+class Lookup:
+    """Places of many evenly spread 64-bit keys in a sorted array of them, found through their leading bits."""
+
+    def __init__(self, keys: np.ndarray):
+        sizes = np.bincount((keys >> np.uint64(42)).astype(np.int64), minlength=1 << 22)
+        self.first = (np.cumsum(sizes) - sizes).astype(np.int32)
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
 
-    chains = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(sample, "p binary").collect()
-    average = sum(np.frombuffer(row.p, np.float32).reshape(-1, width) for row in chains) / CHAINS
-    return LetterModel(number, longer, np.log10(average))
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each value its place and whether it is there."""
+        place = self.first[(values >> np.uint64(42)).astype(np.int64)]
+        behind = np.flatnonzero(self.keys[place] < values)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[self.keys[place[behind]] < values[behind]]
+        return place, (self.keys[place] == values) & (place < len(self.keys) - 1)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,20 +272,24 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out(id_col, FOLDS).alias("held_out"))
-    counts = stored(texts.where("not held_out").select("text").mapInArrow(_count, "kind int, key long, n long")
+    counts = stored(texts.select("text", "held_out").mapInArrow(_count, "kind int, key long, n long")
                     .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     words = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = float(np.log10(tokens + 0.5 * (distinct + 1)))
     often = words.where((F.col("n") >= tokens / FREQUENT) & (F.col("n") > 1)).toPandas()
     often = often.sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
-    model = _restaurants(spark, counts.where("kind = 1"))
-    shared = spark.sparkContext.broadcast(
-        (model.number, model.longer, model.log10, often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()))
+    letters = _letters(counts.where("kind = 1").select("key", "n"))
+    common = F.col("n") >= (letters.agg(F.sum("n")).first()[0] or 0) / FREQUENT_RUNS
+    runs = letters.where(common).select("key", F.col("log10").cast("float")).toArrow()
+    keys = runs["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((keys[order], runs["log10"].to_numpy()[order],
+                                           often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, longer, log10, known, seen = shared.value
-        letters, known, logs = LetterModel(number, longer, log10), HashSet(known), np.log10(seen + 0.5) - scale
+        runs, log10, known, seen = shared.value
+        runs, log10, known, logs = Lookup(runs), np.append(log10, np.float32(0)), HashSet(known), np.log10(seen + 0.5) - scale
         for batch in batches:
             for begin, end, data, offsets in chunks(batch["text"]):
                 part = batch.slice(begin, end - begin)
@@ -265,25 +299,36 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 at, place = known.find(hashes)
                 rare = np.ones(len(hashes), bool)
                 rare[at] = False
-                rare = np.flatnonzero(rare)
-                rare = rare[np.argsort(owner[rare], kind="stable")]
-                ends = np.append(0, np.cumsum(np.bincount(owner[rare], minlength=len(part)))).astype(np.int32)
+                spelled, to_predict = spell(found)
+                ends = np.flatnonzero(spelled[to_predict] == END)
+                codes = mix(byte_runs(spelled, to_predict))
+                row, there = runs.find(codes)
+                score = np.add.reduceat(np.where(there, log10[row], 0).astype(float), np.append(0, ends[:-1] + 1))
+                apart = np.flatnonzero(~there)
+                to_join = np.append(hashes[rare], codes[apart])
+                whose = np.append(owner[rare], np.searchsorted(ends, apart))
+                borders = np.append(0, np.cumsum(np.bincount(whose, minlength=len(part)))).astype(np.int32)
+                to_join = to_join[np.argsort(whose, kind="stable")]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["held_out"], pa.array(found.counts + 1),
                      pa.array(np.bincount(owner[at], minlength=len(part))),
-                     pa.array(np.bincount(owner[at], logs[place], len(part)).astype(float)), pa.array(letters.score(found)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64)))],
-                    ["id", "held_out", "n_tokens", "often", "often_score", "score", "rare"])
+                     pa.array(np.bincount(owner[at], logs[place], len(part)).astype(float)), pa.array(score),
+                     pa.ListArray.from_arrays(pa.array(borders), pa.array(to_join.view(np.int64)))],
+                    ["id", "held_out", "n_tokens", "often", "often_score", "often_letters", "rare"])
 
     kind = texts.schema["id"].dataType.simpleString()
     scored = stored(texts.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, often long, "
-                                            "often_score double, score double, rare array<long>")
+                                            "often_score double, often_letters double, rare array<long>")
                     .withColumn("row", F.monotonically_increasing_id()))
-    rest = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale).alias("rest_score")))
+    rare = words.select("word", "n", F.lit(None).cast("double").alias("log10")).unionByName(
+        letters.where(~common).select(F.col("key").alias("word"), F.lit(None).cast("long").alias("n"), "log10"))
+    base = F.when(F.col("log10").isNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)
+    rest = (scored.select("row", F.explode("rare").alias("word")).join(rare, "word", "left").groupBy("row")
+            .agg(F.count("n").alias("known"), F.sum(base).alias("rest_score"), F.sum("log10").alias("rest_letters")))
     return (scored.drop("rare").join(rest, "row", "left")
             .select(F.col("id").alias(id_col), "held_out", "n_tokens",
                     (F.col("often") + F.coalesce("known", F.lit(0))).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("often_score") + F.coalesce("rest_score", F.lit(0.0))).alias("base_score"), "score",
-                    F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
+                    (F.col("often_score") + F.coalesce("rest_score", F.lit(0.0))).alias("base_score"),
+                    (F.col("often_letters") + F.coalesce("rest_letters", F.lit(0.0))).alias("score"))
+            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

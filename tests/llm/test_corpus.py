@@ -176,9 +176,20 @@ def test_language_model_is_a_distribution_and_learns(spark, texts):
         want = sum(np.log10((count[w] + 0.5) / (len(seen) + 0.5 * (distinct + 1))) for w in tokens[i])
         assert rows.base_score[i] == pytest.approx(want) and rows.n_known[i] == sum(count[w] > 0 for w in tokens[i])
     assert (rows.score < 0).all() and rows.score[7] / rows.n_tokens[7] > -6
-    tree = language_model.Restaurants(np.array([0, 0]), np.array([0, 1]), np.array([0, 0, 1]), np.array([0, 1, 1]),
-                                      np.array([5, 90, 40]), 256)
-    assert tree.seat(1).sum(1) == pytest.approx(1, abs=1e-3)
+    runs = (np.array([[0x6161], [0x6261], [0x6262]]) // 256 * 256 + np.arange(256)).ravel().astype(np.uint64)
+    runs = np.unique(runs)
+    customers = np.zeros(len(runs))
+    customers[[3, 70, 300]] = 5, 90, 40
+    _, chance = language_model.Restaurants(runs, customers, 0, 1).seat(1 / 256, 1)
+    assert np.bincount((runs >> np.uint64(8)).astype(int), chance)[[0x61, 0x62]] == pytest.approx(1)
+
+
+def test_language_model_keeps_rare_contexts_of_a_large_corpus(spark):
+    rng = np.random.default_rng(5)
+    common = ["".join(rng.choice(list("abcdefgh "), 100_000)) for _ in range(20)]
+    docs = [*enumerate([*common, *["qzxjkvw"] * 15], 1), (38, "qzxjkvw"), (39, "qzxjkwv")]  # the last two are held out
+    rows = language_model.score_texts(_docs(spark, docs)).toPandas().set_index("doc_id")
+    assert rows.score[38] > -3 > rows.score[39]
 
 
 def test_classifiers_on_held_out_rows(spark):
