@@ -20,6 +20,7 @@ from cubewright.llm.storage import stored
 
 MIN_COSINE = 0.98
 PIVOTS = 48      # reference points, drawn from the data by a hash of the id
+FAR = 0.9        # cosine that no two drawn pivots reach, so that a large group of near copies supplies only one
 NEAREST = 8      # of them describe a vector
 SHARED = 4       # that two descriptions must have in common
 BLOCK = 1_000    # vectors of one inverted list that one task compares with as many others
@@ -36,9 +37,19 @@ def describe(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, np.bitwise_or.reduce(np.int64(1) << order.astype(np.int64), axis=1)
 
 
+def far_apart(vectors: np.ndarray) -> np.ndarray:
+    """The first `PIVOTS` unit vectors that are far from all those taken before them."""
+    taken = vectors[:1]
+    for vector in vectors[1:]:
+        if len(taken) < PIVOTS and (taken @ vector).max() < FAR:
+            taken = np.vstack([taken, vector])
+    return taken
+
+
 def _filled(pivots: np.ndarray | None, size: int) -> np.ndarray:
     """Pivots for vectors of one length; random directions make up for missing ones."""
     more = np.random.default_rng(size).normal(size=(PIVOTS - (0 if pivots is None else len(pivots)), size))
+    more /= np.linalg.norm(more, axis=1, keepdims=True)
     return more if pivots is None else np.vstack([pivots, more])
 
 
@@ -111,7 +122,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     drawn = classes.select("size", "vector").orderBy(F.xxhash64("first_id", "h1")).limit(PIVOTS * 8).toPandas()
     kind = rows.schema["vector"].dataType.simpleString()
     described = classes.select(F.col("first_id").alias("id"), "label", "size", "copies", "vector").mapInPandas(
-        _describe({size: _units(group["vector"])[:PIVOTS] for size, group in drawn.groupby("size")}),
+        _describe({size: far_apart(_units(group["vector"])) for size, group in drawn.groupby("size")}),
         f"id long, label string, size int, copies long, vector {kind}, bits long, pivot array<int>")
     listed = stored(described.withColumn("pivot", F.explode("pivot")))
     lists = ["label", "size", "pivot"]

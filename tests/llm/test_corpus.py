@@ -167,6 +167,17 @@ def test_near_vectors_equal_full_comparison(spark):
         i: (sum(i in p for p in links), c, c == i) for i, c in want.items()}
 
 
+def test_near_vectors_of_a_large_noisy_group_equal_full_comparison(spark):
+    rng = np.random.default_rng(6)
+    group = rng.normal(size=64) + rng.normal(scale=0.13, size=(600, 64))
+    vectors = np.vstack([group, rng.normal(size=(600, 64))]).astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    assert want.sum() > 10_000 and got == dict(enumerate(want))
+
+
 def test_language_model_is_a_distribution_and_learns(spark, texts):
     rows = language_model.score_texts(_docs(spark, texts)).toPandas().set_index("doc_id")
     tokens = {i: [*_split(t, True), None] for i, t in texts}
