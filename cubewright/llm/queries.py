@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.llm import (contamination, language_model, line_quality, near_text, near_vectors, packing,
+from cubewright.llm import (contamination, language_model, line_quality, mixing, near_text, near_vectors, packing,
                             repeated_spans, site_lines, toxicity, url_rules)
 from cubewright.llm.sampling import held_out
 from cubewright.sources.tables import read_table
@@ -72,3 +72,9 @@ def site_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return site_lines.drop_frequent_lines(docs, count_col="n_dropped").select(
         F.col("doc_id"), F.col("source"), F.col("n_dropped"), F.col("text"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take from each document to mix the sources; those labelled good are drawn earlier, bad ones later."""
+    quality = read_table(spark, folder, "labels").select("doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5))
+    return mixing.mix_sources(read_table(spark, folder, "documents"), quality).drop("source")
