@@ -93,12 +93,16 @@ def _keyed(filled: DataFrame, specs: DataFrame, entity: DataFrame, time: DataFra
     return x.join(spec, "dataset", "inner").join(ent, "geo", "inner").join(tim, "period", "inner")
 
 
+def flow_rows(filled: DataFrame, specs: DataFrame, entity: DataFrame, time: DataFrame) -> DataFrame:
+    """Rounded filled counts keyed to the dimensions, not yet numbered."""
+    x = _keyed(filled, specs, entity, time, "type_id", FLOW_TYPES)
+    return x.withColumn("amount", C.rint_long(F.col("filled"))).withColumn("_raw", F.rint(F.col("filled")))
+
+
 def fact_flow(filled: DataFrame, specs: DataFrame, entity: DataFrame, time: DataFrame,
               keep_raw: bool = False) -> DataFrame:
     """Migration fact: rounded filled counts keyed to the dimensions."""
-    x = _keyed(filled, specs, entity, time, "type_id", FLOW_TYPES)
-    x = x.withColumn("amount", C.rint_long(F.col("filled"))).withColumn("_raw", F.rint(F.col("filled")))
-    x = dense_ids(x, ["type_id", "geo"], "period")
+    x = dense_ids(flow_rows(filled, specs, entity, time), ["type_id", "geo"], "period")
     cols = ["id", "entity_id", "time_id", "type_id", "source_id", "amount", "is_imputed", "flag"]
     return x.select(*cols, *(["_raw"] if keep_raw else []))
 
@@ -107,8 +111,8 @@ def fact_indicator(filled: DataFrame, specs: DataFrame, entity: DataFrame, time:
                    keep_raw: bool = False) -> DataFrame:
     """Indicator fact: filled values as two-place decimals keyed to the dimensions."""
     x = _keyed(filled, specs, entity, time, "indicator_id", INDICATORS)
-    x = (x.withColumn("value", C.round2_decimal(F.col("filled")))
-         .withColumn("_raw", F.rint(F.col("filled") * 100.0) / 100.0))
+    rounded = F.rint(F.col("filled") * 100.0) / 100.0
+    x = x.withColumn("value", rounded.try_cast("decimal(18,2)")).withColumn("_raw", rounded)
     x = dense_ids(x, ["indicator_id", "geo"], "period")
     cols = ["id", "entity_id", "time_id", "indicator_id", "source_id", "value", "is_imputed", "flag"]
     return x.select(*cols, *(["_raw"] if keep_raw else []))

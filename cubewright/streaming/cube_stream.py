@@ -1,90 +1,166 @@
-"""Structured Streaming ingest of cube files as they arrive.
-
-The stream carries cube lines (file_name, line_no, text, line_id); each
-micro-batch holds the lines of one or more whole files. `foreachBatch`
-merges the batch into the stored panel state (see plans.state): a newer
-complete release replaces its slice's cells, a late old release never
-does, and only touched series are refilled. Each batch commits the new
-state with one manifest, and files already in the audit are skipped, so a
-batch replayed after a restart from the checkpoint changes nothing.
+"""Structured Streaming ingest of cube files, one result per arriving file.
+
+The stream carries cube lines (line_id, file_name, line_no, text); all lines of
+a file arrive in one micro-batch, which normally holds one file. A batch only
+adds rows. Below the stream's folder lie plain Parquet tables:
+
+* `files`: every file taken, with its line count;
+* `cells`: headline cells of files that became current when they arrived;
+* `panel`: the gap-filled series that a batch touched, as they were after it;
+* `net`: net migration of the entities that a batch touched, likewise.
+
+The newest rows of a series or entity are its present state, so a batch writes
+what its files change and nothing else. It writes its `files` rows last, as one
+file, and readers follow only batches listed there: a batch that dies half-way is
+never seen, and one that is replayed after a restart finds its files taken.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cubewright.operators import star, warehouse
-from cubewright.plans.state import PanelState, merge
-from cubewright.sources.store import TableStore
+from cubewright.operators import cubes, deliveries, star, warehouse
+from cubewright.plans.state import FILLED_SCHEMA, fill_series
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, text string"
-STATE = ("audit", "cells", "filled")
-
-
-def read_state(store: TableStore) -> PanelState:
-    m = store.manifest()
-    if m is None:
-        return PanelState.empty(store.spark)
-    return PanelState(*[store.spark.read.parquet(m["tables"][t]) for t in STATE])
-
-
-def net_view(filled: DataFrame, specs: DataFrame, geo: DataFrame) -> DataFrame:
-    """net_balance over the flow fact the warehouse builds from this panel."""
-    spark = filled.sparkSession
-    entity = warehouse.dim_entity(geo)
-    fact = warehouse.fact_flow(filled, specs, entity, warehouse.dim_time(spark))
-    return star.net_balance(fact, warehouse.dim_flow_type(specs))
-
-
-def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame, specs: DataFrame, geo: DataFrame,
-                tag: str, publish_net: bool = False, arrived_only: bool = True) -> bool:
-    """Merge one batch of lines into the stored state and commit it; False when nothing was new."""
-    state, changed = merge(read_state(store), lines, files, specs, geo, arrived_only=arrived_only)
-    if not changed:
-        return False
-    out = {"audit": state.audit, "cells": state.cells, "filled": state.filled}
-    written = {}
-    for name, df in out.items():
-        written[name] = (store.write_version(name, df, tag), -1)
-    state.release()
-    if publish_net:
-        filled = store.spark.read.parquet(written["filled"][0])
-        written["net_balance"] = (store.write_version("net_balance", net_view(filled, specs, geo), tag), -1)
-    store.commit(tag, written)
-    return True
-
-
-def start(spark: SparkSession, lines_stream: DataFrame, files: DataFrame, specs: DataFrame, geo: DataFrame,
-          root: str, checkpoint: str, publish_net: bool = False) -> StreamingQuery:
-    """Start the ingest stream; the caller waits on it (processAllAvailable / awaitTermination)."""
-    store = TableStore(spark, root)
-    files, specs, geo = files.persist(), specs.persist(), geo.persist()
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply_batch(store, batch, files, specs, geo, f"batch-{batch_id}", publish_net)
-        finally:
-            batch.unpersist()
+SCHEMAS = {
+    "files": "file_name string, dataset string, slice_code string, released_at timestamp_ntz, declared_lines int, "
+             "lines_present bigint, step bigint, attempt string",
+    "cells": "file_name string, dataset string, measure string, geo string, period int, value double, flag string, "
+             "attempt string",
+    "panel": FILLED_SCHEMA + ", attempt string",
+    "net": "entity_id int, time_id int, inflow bigint, outflow bigint, net bigint, attempt string",
+}
+SERIES = ["dataset", "geo"]
 
-    return (lines_stream.writeStream.foreachBatch(each)
-            .option("checkpointLocation", checkpoint).queryName(f"cubes_{abs(hash(root)) % 10**8}").start())
 
+def _current(files: DataFrame) -> DataFrame:
+    """The current file of every slice among these files."""
+    audit = deliveries.audit_files(files.drop("lines_present"), files.select("file_name", "lines_present"))
+    return audit.where("status = 'current'").select("file_name", "dataset")
 
-def finish(spark: SparkSession, root: str, files: DataFrame, specs: DataFrame, geo: DataFrame,
-           publish_net: bool = False) -> PanelState:
-    """Account for listed files that delivered no lines at all, then return the final state."""
-    store = TableStore(spark, root)
-    empty = spark.createDataFrame([], LINE_SCHEMA)
-    apply_batch(store, empty, files, specs, geo, "final", publish_net, arrived_only=False)
-    return read_state(store)
 
+class CubeStream:
+    """The tables of one stream and the step that takes newly arrived files into them.
 
-def panel_output(state: PanelState) -> DataFrame:
-    return state.filled.select("dataset", "measure", "geo", "period", "value", "flag", "filled", "is_imputed")
+    `keep` names what is kept up to date besides the audit of files: nothing,
+    the panel, or the panel and the net migration that follows from it.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame, specs: DataFrame, geo: DataFrame,
+                 keep: tuple[str, ...] = ("panel", "net")):
+        self.spark, self.root, self.keep = spark, root.rstrip("/"), keep
+        self.files, self.specs, self.geo = files, specs, geo
 
-def audit_output(state: PanelState) -> DataFrame:
-    return state.statuses()
+    def _read(self, name: str) -> DataFrame:
+        try:
+            return (self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+                    .parquet(f"{self.root}/{name}"))
+        except AnalysisException:  # nothing written yet
+            return self.spark.createDataFrame([], SCHEMAS[name])
+
+    def _add(self, name: str, rows: DataFrame, attempt: str) -> None:
+        columns = [c.split()[0] for c in SCHEMAS[name].split(", ")]
+        rows = rows.withColumn("attempt", F.lit(attempt)).select(columns)
+        (rows.coalesce(1) if name == "files" else rows).write.parquet(f"{self.root}/{name}/{attempt}")
+
+    def _latest(self, name: str, keys: list[str], taken: DataFrame) -> DataFrame:
+        """The rows that the newest batch to touch each key wrote."""
+        steps = taken.select("attempt", "step").distinct()
+        newest = F.max("step").over(Window.partitionBy(*keys))
+        return self._read(name).join(steps, "attempt").withColumn("_newest", newest).where("step = _newest")
+
+    def take(self, lines: DataFrame, arrived: DataFrame | None = None) -> bool:
+        """Take the files that these lines belong to, or those given; False when all were taken before."""
+        before = self._read("files").persist()
+        if arrived is None:
+            arrived = self.files.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        attempt, step = uuid.uuid4().hex, (before.agg(F.max("step")).first()[0] or 0) + 1
+        new = (arrived.join(before.select("file_name"), "file_name", "left_anti")
+               .join(deliveries.lines_present(lines), "file_name", "left")
+               .withColumn("lines_present", F.coalesce("lines_present", F.lit(0)))
+               .withColumn("step", F.lit(step)).withColumn("attempt", F.lit(attempt)).select(before.columns).persist())
+        try:
+            if new.isEmpty():
+                return False
+            if self.keep:
+                self._update_panel(lines, before, new, attempt)
+            self._add("files", new, attempt)
+            return True
+        finally:
+            new.unpersist()
+            before.unpersist()
+
+    def _update_panel(self, lines: DataFrame, before: DataFrame, new: DataFrame, attempt: str) -> None:
+        slices = new.select("dataset", "slice_code").distinct()
+        rivals = before.join(slices, ["dataset", "slice_code"], "left_semi")
+        # +1 for a file that becomes current, -1 for one that it replaces; only versions of the arriving slices.
+        moves = (_current(rivals.unionByName(new)).withColumn("move", F.lit(1))
+                 .unionByName(_current(rivals).withColumn("move", F.lit(-1)))
+                 .groupBy("file_name", "dataset").agg(F.sum("move").alias("move")).where("move <> 0").collect())
+        if not moves:
+            return
+        moved = self.spark.createDataFrame([tuple(m) for m in moves], "file_name string, dataset string, move long")
+        added = moved.where("move > 0").drop("move")
+        heads = cubes.header_table(lines, added)
+        found = cubes.headline_lines(cubes.data_lines(lines, added, heads, bound=self.files), self.specs, self.geo)
+        self._add("cells", cubes.explode_cells(found, keep=["measure"]), attempt)
+
+        taken = before.unionByName(new)
+        cells = self._read("cells").join(taken.select("file_name", "attempt"), ["file_name", "attempt"], "left_semi")
+        touched = cells.join(moved.select("file_name"), "file_name", "left_semi").select(SERIES).distinct().persist()
+        filled = fill_series(cells.join(_current(taken).select("file_name"), "file_name", "left_semi")
+                             .join(touched, SERIES, "left_semi"))
+        # A series that no current file holds any more gets one row without a period.
+        self._add("panel", touched.join(filled, SERIES, "left"), attempt)
+        if "net" in self.keep:
+            self._update_net(taken, touched, attempt)
+        touched.unpersist()
+
+    def _update_net(self, taken: DataFrame, touched: DataFrame, attempt: str) -> None:
+        entity = warehouse.dim_entity(self.geo)
+        flows = self.specs.where("kind = 'flow'").select("dataset")
+        codes = touched.join(F.broadcast(flows), "dataset", "left_semi").select("geo").distinct()
+        panel = self._latest("panel", SERIES, taken).join(codes, "geo", "left_semi").where("period is not null")
+        rows = warehouse.flow_rows(panel, self.specs, entity, warehouse.dim_time(self.spark))
+        net = star.net_balance(rows, warehouse.dim_flow_type(self.specs))
+        changed = entity.join(codes, entity["code"] == codes["geo"], "left_semi").select("entity_id")
+        self._add("net", changed.join(net, "entity_id", "left"), attempt)
+
+    # -- results after the files taken so far -----------------------------
+
+    def audit(self) -> DataFrame:
+        """Status of every listed file; one that has not arrived has no lines."""
+        return deliveries.audit_files(self.files, self._read("files").select("file_name", "lines_present"))
+
+    def panel(self) -> DataFrame:
+        """The gap-filled panel."""
+        return self._latest("panel", SERIES, self._read("files")).where("period is not null").select(
+            "dataset", "measure", "geo", "period", "value", "flag", "filled", "is_imputed")
+
+    def net(self) -> DataFrame:
+        """The net migration view."""
+        return self._latest("net", ["entity_id"], self._read("files")).where("time_id is not null").select(
+            "entity_id", "time_id", "inflow", "outflow", "net")
+
+    # -- streaming ----------------------------------------------------------
+
+    def start(self, lines_stream: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Start taking files; the caller waits on the query (processAllAvailable or awaitTermination)."""
+        def each(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                self.take(batch)
+            finally:
+                batch.unpersist()
+
+        return lines_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
+
+    def finish(self) -> None:
+        """Take the listed files that never had a line, once no more are to come."""
+        self.take(self.spark.createDataFrame([], LINE_SCHEMA), self.files)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import deliveries
-from cubewright.operators import cubes, deliveries as dl, gaps, star, warehouse
+from cubewright.operators import cubes, deliveries as dl, forecast, gaps, star, warehouse
 from cubewright.plans.build import WarehouseBuild
 
 INFLOW = [
@@ -170,3 +170,26 @@ def test_revision_diff(spark):
     assert out == {("A,NR,T,AT", 2009): (2.0, 3.0, "revised"),
                    ("A,NR,T,XX", 2008): (9.0, None, "removed"), ("A,NR,T,XX", 2009): (9.0, None, "removed"),
                    ("A,NR,T,BG", 2008): (None, 7.0, "added"), ("A,NR,T,BG", 2009): (None, None, "added")}
+
+
+def test_indicators_round_half_cents_of_the_product(spark):
+    head = "freq,geo\\TIME_PERIOD|2008|2009|2010"
+    d = deliveries(spark, {"gdp_S": ("gdp", "S", 0, 0, [head, "A,AT|0.3 |: |5.05 "])})
+    panel = gaps.interpolate(cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo)), gaps.SERIES)
+    panel = panel.withColumn("is_imputed", panel["value"].isNull())
+    fact = warehouse.fact_indicator(panel, d.specs, warehouse.dim_entity(d.geo), warehouse.dim_time(spark))
+    # Halfway lies 2.675, a little less in binary; times 100 it is 267.5 exactly.
+    assert [str(r.value) for r in fact.orderBy("time_id").collect()] == ["0.30", "2.68", "5.05"]
+
+
+def test_lookups_default_to_the_first_entity_with_rows(spark):
+    view = spark.createDataFrame([(4, 1, 5), (2, 1, 6), (2, 2, 7)], "entity_id int, time_id int, net long")
+    assert sorted(r.net for r in star.net_balance_for_entity(view).collect()) == [6, 7]
+    assert star.net_balance_for_entity(view, 1).count() == 0
+    entity = spark.createDataFrame([(1, "AT"), (2, "BE"), (3, "BG")], "entity_id int, code string")
+    types = spark.createDataFrame([(1, "inflow"), (2, "outflow")], "type_id int, name string")
+    fact = spark.createDataFrame([(3, 18, 1, 1.0, "m"), (2, 19, 2, 2.0, "n"), (2, 19, 2, 3.0, "m"), (3, 18, 2, 4.0, "m")],
+                                 "entity_id int, time_id int, type_id int, value double, method string")
+    assert [tuple(r) for r in forecast.forecast_lookup(fact, entity, types).collect()] == [("BG", 2025, "m", 1.0)]
+    assert [r.value for r in forecast.forecast_lookup(fact, entity, types, flow_type="outflow").collect()] == [3.0, 2.0]
+    assert forecast.forecast_lookup(fact, entity, types, code="AT").count() == 0
