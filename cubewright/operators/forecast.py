@@ -105,8 +105,8 @@ FIT_SCHEMA = ("entity string, flow_type string, method string, scope string, ok
               "p1 double, p2 double, sse double, rmse double, forecast array<double>")
 
 
-def _fit_groups(methods: tuple[str, ...] | None, scopes: tuple[str, ...], h: int, n_test: int):
-    """Fit the given methods to a series, or the one that its column `method` names."""
+def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_test: int):
+    """Fit the given methods to a series; scope 'chosen' refits the one with the lower hold-out error."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         y = pdf["y"].to_numpy(dtype=float)
@@ -123,7 +123,12 @@ def _fit_groups(methods: tuple[str, ...] | None, scopes: tuple[str, ...], h: int
                 train, test, steps = y[:-n_test], y[-n_test:], n_test
             else:
                 train, test, steps = y, None, h
-            for method in methods or (pdf["method"].iloc[0],):
+            tried = methods
+            if scope == "chosen":
+                errors = {row[2]: row[8] for row in rows if row[8] is not None}
+                better = "Holt" in errors and errors["Holt"] < errors.get("ARIMA", np.inf)
+                scope, tried = "full", ("Holt",) if better else ("ARIMA",)
+            for method in tried:
                 fit = M.fit_arima(train) if method == "ARIMA" else M.fit_holt(train)
                 if fit is None:
                     rows.append((*key, method, scope, False, None, None, None, None, None))
@@ -157,17 +162,13 @@ def fit_series(series: DataFrame, methods=("ARIMA", "Holt"), scopes=("holdout",
 
     scope 'full' fits all rows and forecasts h steps; scope 'holdout' fits
     the train rows of validated series and scores n_test unclipped steps.
+    'chosen' after 'holdout' gives 'full' rows of the model that `select_model`
+    will choose, so that each series is fitted and refitted in one task.
     """
     x = _spread(series.select(*SERIES, "period", "y"), SERIES)
     return x.groupBy(*SERIES).applyInPandas(_fit_groups(tuple(methods), tuple(scopes), h, n_test), FIT_SCHEMA)
 
 
-def refit_chosen(series: DataFrame, choice: DataFrame, h: int = HORIZON) -> DataFrame:
-    """Fit every series' chosen model, and no other, to its full history."""
-    x = series.select(*SERIES, "period", "y").join(choice.select(*SERIES, "method"), SERIES)
-    return _spread(x, SERIES).groupBy(*SERIES).applyInPandas(_fit_groups(None, ("full",), h, N_TEST), FIT_SCHEMA)
-
-
 def _explode_forecast(fits: DataFrame) -> DataFrame:
     return fits.select("*", F.posexplode("forecast").alias("_i", "_v")).withColumn(
         "step", (F.col("_i") + 1).cast("int")).withColumn(
@@ -307,11 +308,13 @@ def fact_forecast(selected: DataFrame, forest: DataFrame, entity: DataFrame) ->
 
 def forecast_lookup(fact: DataFrame, entity: DataFrame, types: DataFrame, code: str | None = None,
                     flow_type: str = "inflow") -> DataFrame:
-    """Published forecasts of one entity and flow type, ordered by year and method."""
-    e = entity.select("entity_id", "code")
-    e = e.where(F.col("code") == code) if code is not None else e.where(F.col("entity_id") == 1)
+    """Published forecasts of one entity and flow type, ordered by year and method.
+
+    Without a code, those of the first one in binary order that has any.
+    """
     t = types.where(F.col("name") == flow_type).select("type_id")
-    x = fact.join(F.broadcast(e), "entity_id").join(F.broadcast(t), "type_id")
+    x = fact.join(F.broadcast(t), "type_id").join(C.broadcast_if_small(entity.select("entity_id", "code")), "entity_id")
+    x = x.where(F.col("code") == code) if code is not None else x.join(x.agg(F.min("code").alias("code")), "code", "left_semi")
     return x.select("code", (F.col("time_id") + 2007).cast("int").alias("period"), "method", "value").orderBy(
         "period", "method")
 

@@ -69,7 +69,10 @@ def net_balance(fact: DataFrame, types: DataFrame) -> DataFrame:
     return g.withColumn("net", F.try_subtract(F.col("inflow"), F.col("outflow")))
 
 
-def net_balance_for_entity(view: DataFrame, entity_id: int = 1) -> DataFrame:
+def net_balance_for_entity(view: DataFrame, entity_id: int | None = None) -> DataFrame:
+    """Rows of one entity, by default of the smallest id that has any."""
+    if entity_id is None:
+        return view.join(view.agg(F.min("entity_id").alias("entity_id")), "entity_id", "left_semi")
     return view.where(F.col("entity_id") == entity_id)
 
 
@@ -103,7 +106,8 @@ WIDE_PANEL_SQL = _warehouse_sql(
     "outflow_per_1000, net_per_1000 FROM wide_panel")
 NET_BALANCE_SQL = _warehouse_sql("SELECT entity_id, time_id, inflow, outflow, inflow - outflow AS net FROM net_balance")
 NET_BALANCE_FOR_ENTITY_SQL = _warehouse_sql(
-    "SELECT entity_id, time_id, inflow, outflow, inflow - outflow AS net FROM net_balance WHERE entity_id = 1")
+    "SELECT entity_id, time_id, inflow, outflow, inflow - outflow AS net FROM net_balance "
+    "WHERE entity_id = (SELECT min(entity_id) FROM net_balance)")
 PREVIEW_FACTS_SQL = _warehouse_sql("SELECT * FROM fact_flow ORDER BY id LIMIT 10")
 TABLE_COUNTS_SQL = _warehouse_sql("""
 SELECT 'dim_entity' AS table_name, count(*) AS row_count FROM dim_entity

@@ -18,7 +18,7 @@ from cubewright.session import materialize
 class ForecastBuild:
     """The forecast flow wired once over a warehouse build."""
 
-    def __init__(self, build: WarehouseBuild, methods=("ARIMA", "Holt"), scopes=("holdout",)):
+    def __init__(self, build: WarehouseBuild, methods=("ARIMA", "Holt"), scopes=("holdout", "chosen")):
         self.b = build
         self.methods, self.scopes = methods, scopes
 
@@ -41,7 +41,7 @@ class ForecastBuild:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return FC.forecast_selected(self.choice, materialize(FC.refit_chosen(self.series, self.choice)))
+        return FC.forecast_selected(self.choice, self.fits)
 
     @cached_property
     def aligned(self) -> DataFrame:

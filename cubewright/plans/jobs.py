@@ -15,10 +15,12 @@ from cubewright.operators import cluster, cubes, forecast as FC, integrity, stat
 from cubewright.plans.build import WAREHOUSE_TABLES
 from cubewright.plans.state import PanelState, merge
 from cubewright.session import apply_job_conf, materialize, unique_name, work_root
+from cubewright.sources.cube_text import read_delivered
 from cubewright.sources.store import TableStore, fingerprint
 from cubewright.sources.tables import Deliveries, read_deliveries, read_table
 
 STATE_TABLES = ["audit", "cells", "filled"]
+REPORT_TABLES = ["quarantine", "rejected"]
 RESULT_SCHEMA = "table_name string, row_count bigint, written boolean"
 
 
@@ -64,22 +66,26 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
             progress: dict) -> list[tuple[str, int, bool]]:
     """Write and commit the panel state, validate the warehouse, then write and commit its tables.
 
-    The state (audit, cells, filled panel) and the quarantine are committed
-    whatever the checks say, so later incremental loads read only new files;
-    the seven warehouse tables are replaced only when every check is clean.
+    The state (audit, cells, filled panel), the quarantine of conflicting
+    cells and the rejected indicator rows, which have no value, are committed
+    whatever the checks say, so later incremental loads read only new files.
+    The seven warehouse tables are replaced only when every check is clean.
     """
     for name, df in (("audit", state.audit), ("cells", state.cells), ("filled", state.filled)):
         _write_recorded(store, fp, name, df, progress, count=False)
     cells = spark.read.parquet(progress["cells"][0])
     _write_recorded(store, fp, "quarantine", cubes.cell_conflicts(cells), progress)
     state.release()
-    carry = store.current()
-    carry.update({k: progress[k] for k in STATE_TABLES + ["quarantine"]})
-    store.commit(fp, carry)
     filled = spark.read.parquet(progress["filled"][0])
     tables = warehouse_tables(spark, filled, d, keep_raw=True)
+    indicators = tables["fact_indicator"].persist()
+    tables["fact_indicator"] = indicators.where("value is not null or _raw is not null")
     tables = {k: v.persist() for k, v in tables.items()}
     plain = {k: v.drop("_raw") for k, v in tables.items()}
+    _write_recorded(store, fp, "rejected", indicators.where("value is null and _raw is null").drop("_raw"), progress)
+    carry = store.current()
+    carry.update({k: progress[k] for k in STATE_TABLES + REPORT_TABLES})
+    store.commit(fp, carry)
     checks = [integrity.conform_violations(tables), integrity.null_violations(plain),
               integrity.key_violations(plain), integrity.orphan_facts(plain)]
     clean = integrity.all_clear(*checks)
@@ -89,11 +95,15 @@ def _finish(spark, store: TableStore, fp: str, d: Deliveries, state: PanelState,
             _write_recorded(store, fp, name, plain[name], progress, known=counts[name])
         carry.update({k: progress[k] for k in WAREHOUSE_TABLES})
         store.commit(fp, carry)
-    for v in tables.values():
+    for v in (*tables.values(), indicators):
         v.unpersist()
-    rows = [(name, counts[name], clean) for name in WAREHOUSE_TABLES]
-    rows.append(("quarantine", progress["quarantine"][1], True))
-    return rows
+    return _report({**counts, **{k: progress[k][1] for k in REPORT_TABLES}}, clean)
+
+
+def _report(counts: dict[str, int], clean: bool) -> list[tuple[str, int, bool]]:
+    """Rows built per table; the indicator fact counts the rows set apart from it."""
+    built = {**counts, "fact_indicator": counts["fact_indicator"] + counts["rejected"]}
+    return [(name, built[name], clean or name in REPORT_TABLES) for name in WAREHOUSE_TABLES + REPORT_TABLES]
 
 
 def _loaded(m: dict | None, fp: str, names) -> bool:
@@ -109,12 +119,11 @@ def run_load(spark: SparkSession, d: Deliveries, store: TableStore) -> DataFrame
     apply_job_conf(spark)
     fp = input_fingerprint(d)
     m = store.manifest()
-    if _loaded(m, fp, STATE_TABLES + ["quarantine"] + WAREHOUSE_TABLES):
-        rows = [(t, m["counts"][t], True) for t in WAREHOUSE_TABLES] + [("quarantine", m["counts"]["quarantine"], True)]
-        return _result(spark, rows)
+    if _loaded(m, fp, STATE_TABLES + REPORT_TABLES + WAREHOUSE_TABLES):
+        return _result(spark, _report(m["counts"], True))
     progress = store.progress(fp)
-    if _loaded(m, fp, STATE_TABLES + ["quarantine"]):
-        progress.update({t: (m["tables"][t], m["counts"][t]) for t in STATE_TABLES + ["quarantine"]})
+    if _loaded(m, fp, STATE_TABLES + REPORT_TABLES):
+        progress.update({t: (m["tables"][t], m["counts"][t]) for t in STATE_TABLES + REPORT_TABLES})
     if all(t in progress for t in STATE_TABLES):
         state = PanelState(*[spark.read.parquet(progress[t][0]) for t in STATE_TABLES])
     else:
@@ -156,17 +165,49 @@ def incremental_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return run_incremental(spark, read_deliveries(spark, folder), TableStore(spark, root))
 
 
+def load_delivered_files(spark: SparkSession, folder: str, delivered: str, root: str | None = None) -> DataFrame:
+    """Load the warehouse from the cube files in `delivered`, gzipped or plain, and return the filled panel.
+
+    `folder` holds the tables cube_files, dataset_specs and geo_units. Listed
+    files that are absent or damaged count as incomplete and are reported in the
+    store's table `unread_files`; the others are loaded. Files not listed are
+    ignored. Loading the same files again changes nothing.
+    """
+    apply_job_conf(spark)
+    store = TableStore(spark, root or default_root(spark, "delivered"))
+    files, specs, geo = (read_table(spark, folder, name) for name in ("cube_files", "dataset_specs", "geo_units"))
+    found = materialize(read_delivered(spark, delivered, files))
+    damaged = found.where("line_no < 0").select("file_name", F.col("text").alias("reason"))
+    names = found.select("file_name").distinct().withColumn("_found", F.lit(True))
+    unread = materialize(files.select("file_name").join(names, "file_name", "left").join(damaged, "file_name", "left")
+                         .where("_found is null or reason is not null")
+                         .select("file_name", F.coalesce("reason", F.lit("absent or empty")).alias("reason")))
+    lines = (found.join(unread.select("file_name"), "file_name", "left_anti")
+             .withColumn("line_id", F.xxhash64("file_name", "line_no")))
+    # Without a declared count a file is never complete.
+    readable = files.join(unread, "file_name", "left").withColumn(
+        "declared_lines", F.when(F.col("reason").isNull(), F.col("declared_lines"))).select(files.columns)
+    d = Deliveries(lines, readable, specs, geo)
+    run_load(spark, d, store)
+    fp = input_fingerprint(d)
+    if not _loaded(store.manifest(), fp, ["unread_files"]):
+        path = store.write_version("unread_files", unread, fp)
+        store.commit(fp, {**store.current(), "unread_files": (path, unread.count())})
+    return store.read("filled").select("dataset", "measure", "geo", "period", "value", "flag", "filled", "is_imputed")
+
+
 def stored_tables(store: TableStore, names=WAREHOUSE_TABLES) -> dict[str, DataFrame]:
     return {n: store.read(n) for n in names}
 
 
 def loaded_tables(spark: SparkSession, store: TableStore, d: Deliveries) -> tuple[dict[str, DataFrame], str]:
-    """The warehouse of the last load of this input: as written when its checks passed,
-    otherwise as built from the load's recorded panel state."""
+    """The warehouse of the last load of this input, rejected indicator rows included: as written
+    when its checks passed, otherwise as built from the load's recorded panel state."""
     fp = input_fingerprint(d)
-    m = store.manifest()
-    if m is not None and m["fingerprint"] == fp and all(t in m["tables"] for t in WAREHOUSE_TABLES):
-        return stored_tables(store), fp
+    if _loaded(store.manifest(), fp, WAREHOUSE_TABLES + REPORT_TABLES):
+        tables = stored_tables(store)
+        tables["fact_indicator"] = tables["fact_indicator"].unionByName(store.read("rejected"))
+        return tables, fp
     progress = store.progress(fp)
     filled = spark.read.parquet(progress["filled"][0])
     return warehouse_tables(spark, filled, d), fp
@@ -288,8 +329,7 @@ def forecast_and_publish(spark: SparkSession, folder: str, root: str | None = No
               "method_counts": FC.method_counts(choice), "best_fit_series": FC.best_fit_series(choice)}
     written = {f"report_{name}": (store.write_version(f"report_{name}", df, fp), -1) for name, df in report.items()}
     store.commit(fp, {**store.current(), **written})
-    refits = spark.read.parquet(store.write_version("model_refits", FC.refit_chosen(fb.series, choice), fp))
-    fact = FC.fact_forecast(FC.forecast_selected(choice, refits), fb.forest, b.dim_entity)
+    fact = FC.fact_forecast(FC.forecast_selected(choice, fits), fb.forest, b.dim_entity)
     publish(spark, store, fact, d.time, b.dim_entity, b.dim_flow_type, fp)
     out = store.read("fact_forecast")
     return out if out is not None else spark.createDataFrame([], fact.schema)
@@ -308,7 +348,7 @@ def publish_forecasts(spark: SparkSession, folder: str, root: str | None = None)
 
 def forecast_lookup(spark: SparkSession, folder: str, code: str | None = None, flow_type: str = "inflow",
                     root: str | None = None) -> DataFrame:
-    """Published forecasts of one entity and flow type (default: the entity with id 1, inflow).
+    """Published forecasts of one entity and flow type (default: the first code that has any, inflow).
 
     Reads the store's published set; a store without one gets it first.
     """

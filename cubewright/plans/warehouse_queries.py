@@ -68,7 +68,7 @@ def net_balance(spark: SparkSession, folder: str) -> DataFrame:
     return WarehouseBuild.from_folder(spark, folder).net_balance()
 
 
-def net_balance_for_entity(spark: SparkSession, folder: str, entity_id: int = 1) -> DataFrame:
+def net_balance_for_entity(spark: SparkSession, folder: str, entity_id: int | None = None) -> DataFrame:
     return star.net_balance_for_entity(WarehouseBuild.from_folder(spark, folder).net_balance(), entity_id)
 
 

@@ -67,14 +67,18 @@ def test_money_rounds_the_exact_value(spark):
     assert [float(r[0]) for r in df.select(round2_decimal(df.v)).collect()] == [round(v, 2) for v in values]
 
 
-def test_refit_uses_the_chosen_model_only(spark):
-    rows = [(e, "inflow", 2008 + i, 100.0 + 7 * i + (i % 3)) for e in "AB" for i in range(9)]
+def test_one_pass_refits_the_model_that_is_chosen(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"E{e}", "inflow", 2008 + i, float(y)) for e, n in enumerate([4, 5, 6, 7, *[17] * 12])
+            for i, y in enumerate(100 + 7 * e + rng.normal(size=n).cumsum() * 10 + e % 4 * 5 * np.arange(n))]
     series = spark.createDataFrame(rows, "entity string, flow_type string, period int, y double")
-    choice = spark.createDataFrame([("A", "inflow", "Holt"), ("B", "inflow", "ARIMA")],
-                                   "entity string, flow_type string, method string")
-    fits = FC.refit_chosen(series, choice)
-    assert sorted((r.entity, r.method, r.scope) for r in fits.collect()) == [("A", "Holt", "full"), ("B", "ARIMA", "full")]
-    assert FC.forecast_selected(choice, fits).count() == 10
+    fits = FC.fit_series(series, scopes=("holdout", "chosen")).cache()
+    choice = FC.select_model(FC.series_eligibility(series), FC.holdout_rmse(fits)).cache()
+    assert {r.method for r in choice.collect()} == {"ARIMA", "Holt"}
+    full = fits.where("scope = 'full'")
+    assert sorted((r.entity, r.method) for r in full.collect()) == sorted((r.entity, r.method) for r in choice.collect())
+    both = FC.forecast_selected(choice, FC.fit_series(series, scopes=("full",)))
+    assert sorted(map(tuple, FC.forecast_selected(choice, fits).collect())) == sorted(map(tuple, both.collect()))
 
 
 def test_holt_fixed_parameters():

@@ -1,40 +1,70 @@
-"""Raw cube files round-trip into cube lines and parse like the table form."""
+"""Delivered text files become numbered cube lines; damaged ones are reported alone."""
 
 import gzip
 import os
 import tempfile
 
-from cubewright.sources.cube_text import read_cube_text
+import pytest
 
-# A made-up delivery: a header, data lines, a short line and a final empty line.
-LINES = ["freq,unit,geo\\TIME_PERIOD\t2008 \t2009 ", "A,NR,AT\t1 \t2 p", "A,NR,BE\t: \t5 ", "A,NR,BG\t7 ", ""]
+from builders import deliveries
+from cubewright.plans import jobs
+from cubewright.sources import cube_text
+from cubewright.sources.store import TableStore
 
+# Made-up deliveries: a header, data lines, a short line and a final empty line.
+LINES = ["freq,geo\\TIME_PERIOD\t2008 \t2009 ", "A,AT\t1 \t2 p", "A,BE\t: \t5 ", "A,BG\t7 ", ""]
 
-def _write(folder, name, lines, compressed):
-    path = os.path.join(folder, name)
-    data = ("\n".join(lines) + "\n").encode("utf-8")
-    if compressed:
-        with gzip.open(path, "wb") as f:
-            f.write(data)
-    else:
-        with open(path, "wb") as f:
-            f.write(data)
-    return path
 
-
-def test_gzip_round_trip(spark):
+def _folder(contents):
     folder = tempfile.mkdtemp(prefix="run-cubes-", dir="/tmp")
-    p1 = _write(folder, "imm_S1.tsv.gz", LINES, True)
-    p2 = _write(folder, "imm_S2.tsv.gz", LINES[:3], True)
-    got = sorted((r.file_name, r.line_no, r.text) for r in read_cube_text(spark, [p1, p2]).collect())
-    want = sorted([("imm_S1.tsv.gz", i, t) for i, t in enumerate(LINES)] +
-                  [("imm_S2.tsv.gz", i, t) for i, t in enumerate(LINES[:3])])
-    assert got == want
+    for name, content in contents.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(content)
+    return folder
 
 
-def test_plain_text_round_trip(spark):
-    folder = tempfile.mkdtemp(prefix="run-cubes-", dir="/tmp")
-    p = _write(folder, "imm_S1.tsv", LINES, False)
-    df = read_cube_text(spark, p, compressed=False)
-    assert sorted((r.line_no, r.text) for r in df.collect()) == list(enumerate(LINES))
-    assert df.select("line_id").distinct().count() == len(LINES)
+def _names(spark, *names):
+    return spark.createDataFrame([(n,) for n in names], "file_name string")
+
+
+def test_gzip_and_plain_files_give_the_same_lines(spark):
+    text = ("\n".join(LINES) + "\n").encode()
+    folder = _folder({
+        "a.tsv.gz": gzip.compress(text), "b.tsv": text, "c.tsv.gz": text[:-1].replace(b"\n", b"\r\n"),
+        "d.tsv.gz": gzip.compress(text[:30]) + gzip.compress(text[30:]), "other.tsv.gz": b"not listed"})
+    names = ["a.tsv.gz", "b.tsv.gz", "c.tsv.gz", "d.tsv.gz"]
+    rows = cube_text.read_delivered(spark, folder, _names(spark, *names, "absent.tsv.gz")).collect()
+    want = {n: list(enumerate(LINES)) for n in names}
+    want["c.tsv.gz"] = want["c.tsv.gz"][:-1]  # a last line without its end is whole, an empty one is not there
+    assert {n: sorted((r.line_no, r.text) for r in rows if r.file_name == n) for n in {r.file_name for r in rows}} == want
+
+
+@pytest.mark.parametrize("damage", [lambda g: g[:-9], lambda g: g[:len(g) // 2], lambda g: g[:-8] + b"\1" * 8,
+                                    lambda g: g[:2] + b"junk"])
+def test_damage_is_found_wherever_it_is(damage):
+    whole = gzip.compress(os.urandom(3_000_000).hex().encode() + b"\nlast\n")
+    lines = list(cube_text.numbered_lines(damage(whole)))
+    assert lines[-1][0] == -1 and lines[-1][1] and all(n >= 0 for n, _ in lines[:-1])
+    assert list(cube_text.numbered_lines(whole))[-1] == (1, "last")
+
+
+def test_load_goes_on_without_a_damaged_file(spark):
+    files = {"pop_A.gz": ("pop", "A", 0, 0, LINES[:3]), "pop_B.gz": ("pop", "B", 0, 0, [LINES[0], "A,BG\t8 \t9 "]),
+             "pop_B2.gz": ("pop", "B", 5, 5, [LINES[0], "A,BG\t80 \t90 "]), "pop_C.gz": ("pop", "C", 0, 0, LINES[:1])}
+    d = deliveries(spark, files)
+    tables = tempfile.mkdtemp(prefix="run-tables-", dir="/tmp")
+    for name, df in (("cube_files", d.files), ("dataset_specs", d.specs), ("geo_units", d.geo)):
+        df.write.parquet(f"{tables}/{name}.parquet")
+    packed = {n: gzip.compress("".join(f"{t}\n" for t in f[4]).encode()) for n, f in files.items() if n != "pop_C.gz"}
+    # The newer delivery of slice B lacks its last bytes, though every line is there.
+    delivered = _folder({**packed, "pop_B2.gz": packed["pop_B2.gz"][:-4]})
+    root = tempfile.mkdtemp(prefix="run-store-", dir="/tmp")
+    panel = sorted((r.geo, r.period, r.value, r.filled) for r in jobs.load_delivered_files(spark, tables, delivered, root).collect())
+    assert panel == [("AT", 2008, 1.0, 1.0), ("AT", 2009, 2.0, 2.0), ("BE", 2008, None, 5.0), ("BE", 2009, 5.0, 5.0),
+                     ("BG", 2008, 8.0, 8.0), ("BG", 2009, 9.0, 9.0)]
+    store = TableStore(spark, root)
+    assert {r.file_name for r in store.read("unread_files").collect()} == {"pop_B2.gz", "pop_C.gz"}
+    assert store.read("fact_indicator").count() == 6
+    run = store.manifest()["run"]
+    jobs.load_delivered_files(spark, tables, delivered, root)
+    assert TableStore(spark, root).manifest()["run"] == run
