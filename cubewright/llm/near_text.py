@@ -106,7 +106,11 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nearby rows of a sorted order that share the leading values and look alike."""
+    """Joins nearby rows of a sorted order that share the leading values and look alike.
+
+    Rows joined directly or by way of others are returned as a star around their
+    smallest id. Different orders then mostly name the same pairs.
+    """
     lead, width = 1 + 4 * DEPTH, 1 + 4 * DEPTH + SIGNATURE - DEPTH
     keys, ids = np.zeros((0, width), np.uint8), np.zeros(0, np.int64)
     for batch in batches:
@@ -117,9 +121,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero((keys[gap:, :lead] == keys[:-gap, :lead]).all(1))
             alike = DEPTH + (keys[at + gap, lead:] == keys[at, lead:]).sum(1)
             at = at[alike >= LOOKS_ALIKE * SIGNATURE]
-            found.append((ids[at], ids[at + gap]))
+            found.append((at, at + gap))
         a, b = (np.concatenate(c) for c in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        by_id = np.argsort(ids, kind="stable")
+        place = np.argsort(by_id)
+        root = local_roots(len(ids), place[a], place[b])
+        at = np.flatnonzero(root != np.arange(len(ids)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[by_id[root[at]]]), pa.array(ids[by_id[at]])], ["a", "b"])
         keys, ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
 
 
