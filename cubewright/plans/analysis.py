@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.operators import cluster, stats, trends
+from cubewright.operators import cluster, panel_fit, stats, trends
 from cubewright.plans.build import WarehouseBuild
 
 
@@ -49,6 +49,10 @@ def regression_line(spark: SparkSession, folder: str) -> DataFrame:
     return stats.regression_line(trends.entity_profile(_panel(spark, folder)))
 
 
+def panel_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return panel_fit.panel_regression(_panel(spark, folder))
+
+
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     return stats.standardized_features(trends.entity_profile(_panel(spark, folder)))
 

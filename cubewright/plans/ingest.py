@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.operators import cubes, deliveries, gaps, validation
+from cubewright.operators import cubes, deliveries, gaps, history, validation
 from cubewright.session import apply_job_conf, unique_name, work_root
 from cubewright.sources.store import TableStore
 from cubewright.sources.tables import read_deliveries
@@ -100,3 +100,13 @@ def line_defects(spark: SparkSession, folder: str) -> DataFrame:
 def revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     d = _inputs(spark, folder)
     return validation.revision_diff(d.lines, d.files)
+
+
+def slice_currency_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    d = _inputs(spark, folder)
+    return history.slice_currency_timeline(d.lines, d.files)
+
+
+def panel_history(spark: SparkSession, folder: str) -> DataFrame:
+    d = _inputs(spark, folder)
+    return history.panel_history(d.lines, d.files, d.specs, d.geo)
