@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -230,12 +231,16 @@ def _letters(runs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({"chain": np.full(len(at), chain), "row": at, "n": sent[at]})
         return run
 
+    # Read twice: kept on the executors' disks, so that it is dealt out once.
     dealt = runs.repartition(runs.count() // RUNS + 1, F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHARED + 1)) - 1))
+    dealt = dealt.persist(StorageLevel.DISK_ONLY)
     first = seat_short([menu["n"].to_numpy()] * CHAINS)
     sent = dealt.mapInArrow(seat_long(first, 0), "chain long, row long, n long").groupBy("chain", "row").agg(F.sum("n").alias("n")).toArrow()
     customers = np.zeros((CHAINS, len(rows)))
     customers[sent["chain"].to_numpy(), sent["row"].to_numpy()] = sent["n"].to_numpy()
-    return stored(dealt.mapInArrow(seat_long(seat_short(list(customers)), SAMPLES), "key long, n long, log10 double"))
+    letters = stored(dealt.mapInArrow(seat_long(seat_short(list(customers)), SAMPLES), "key long, n long, log10 double"))
+    dealt.unpersist()
+    return letters
 
 
 # -- scoring ----------------------------------------------------------------------
