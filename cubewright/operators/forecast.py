@@ -101,16 +101,16 @@ def extrapolate_covariates(filled: DataFrame, entity: DataFrame, h: int = HORIZO
     return out.select("entity", "measure", "period", v.alias("value"))
 
 
-FIT_SCHEMA = ("entity string, flow_type string, method string, scope string, ok boolean, "
-              "p1 double, p2 double, sse double, rmse double, forecast array<double>")
+FIT_COLUMNS = {"method": "string", "scope": "string", "ok": "boolean", "p1": "double", "p2": "double", "sse": "double",
+               "rmse": "double", "forecast": "array<double>"}
 
 
-def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_test: int):
+def _fit_groups(keys: list[str], methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_test: int):
     """Fit the given methods to a series; scope 'chosen' refits the one with the lower hold-out error."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         y = pdf["y"].to_numpy(dtype=float)
-        key = (pdf["entity"].iloc[0], pdf["flow_type"].iloc[0])
+        key = tuple(pdf[k].iloc[0] for k in keys)
         rows = []
         if len(y) < 5:
             scopes_here = ()
@@ -125,7 +125,7 @@ def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_tes
                 train, test, steps = y, None, h
             tried = methods
             if scope == "chosen":
-                errors = {row[2]: row[8] for row in rows if row[8] is not None}
+                errors = {row[-8]: row[-2] for row in rows if row[-2] is not None}
                 better = "Holt" in errors and errors["Holt"] < errors.get("ARIMA", np.inf)
                 scope, tried = "full", ("Holt",) if better else ("ARIMA",)
             for method in tried:
@@ -140,8 +140,7 @@ def _fit_groups(methods: tuple[str, ...], scopes: tuple[str, ...], h: int, n_tes
                 ok = bool(np.all(np.isfinite(fc)))
                 rmse = float(np.sqrt(np.mean((test - fc) ** 2))) if (test is not None and ok) else None
                 rows.append((*key, method, scope, ok, p1, p2, sse, rmse, [float(v) for v in fc] if ok else None))
-        return pd.DataFrame(rows, columns=["entity", "flow_type", "method", "scope", "ok", "p1", "p2",
-                                           "sse", "rmse", "forecast"])
+        return pd.DataFrame(rows, columns=[*keys, *FIT_COLUMNS])
     return run
 
 
@@ -157,7 +156,7 @@ def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def fit_series(series: DataFrame, methods=("ARIMA", "Holt"), scopes=("holdout", "full"),
-               h: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+               h: int = HORIZON, n_test: int = N_TEST, keys: list[str] = SERIES) -> DataFrame:
     """One row per series (n >= 5), method and scope with parameters, error and forecasts.
 
     scope 'full' fits all rows and forecasts h steps; scope 'holdout' fits
@@ -165,8 +164,10 @@ def fit_series(series: DataFrame, methods=("ARIMA", "Holt"), scopes=("holdout",
     'chosen' after 'holdout' gives 'full' rows of the model that `select_model`
     will choose, so that each series is fitted and refitted in one task.
     """
-    x = _spread(series.select(*SERIES, "period", "y"), SERIES)
-    return x.groupBy(*SERIES).applyInPandas(_fit_groups(tuple(methods), tuple(scopes), h, n_test), FIT_SCHEMA)
+    x = _spread(series.select(*keys, "period", "y"), keys)
+    types = {**{k: series.schema[k].dataType.simpleString() for k in keys}, **FIT_COLUMNS}
+    return x.groupBy(*keys).applyInPandas(_fit_groups(keys, tuple(methods), tuple(scopes), h, n_test),
+                                          ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
 def _explode_forecast(fits: DataFrame) -> DataFrame:

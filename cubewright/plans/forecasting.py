@@ -10,9 +10,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.operators import forecast as FC
+from cubewright.operators import backtest, forecast as FC, history
 from cubewright.plans.build import WarehouseBuild
-from cubewright.session import materialize
+from cubewright.session import apply_job_conf, materialize
+from cubewright.sources.tables import read_deliveries
 
 
 class ForecastBuild:
@@ -124,3 +125,15 @@ def approx_median_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _fb(spark, folder).fact
+
+
+def forecast_accuracy_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_conf(spark)
+    d = read_deliveries(spark, folder)
+    known = history.panel_history(d.lines, d.files, d.specs, d.geo)
+    return backtest.forecast_accuracy_by_method(materialize(backtest.series_by_month(known, d.files)))
+
+
+def backtest_forest(spark: SparkSession, folder: str) -> DataFrame:
+    fb = _fb(spark, folder, scopes=("holdout",))
+    return backtest.backtest_forest(FC.holdout_split(fb.series), fb.aligned, fb.choice)

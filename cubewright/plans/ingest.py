@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.operators import cubes, deliveries, gaps, history, validation
+from cubewright.operators import breakdown, cubes, deliveries, gaps, history, validation
 from cubewright.session import apply_job_conf, unique_name, work_root
 from cubewright.sources.store import TableStore
 from cubewright.sources.tables import read_deliveries
@@ -110,3 +110,10 @@ def slice_currency_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def panel_history(spark: SparkSession, folder: str) -> DataFrame:
     d = _inputs(spark, folder)
     return history.panel_history(d.lines, d.files, d.specs, d.geo)
+
+
+def flow_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    d = _inputs(spark, folder)
+    lines = cubes.current_data_lines(d.lines, d.files)
+    observed = cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo, dl=lines))
+    return breakdown.flow_breakdown(lines, d.specs, d.geo, observed)
