@@ -60,11 +60,12 @@ def fit_ftrl(texts: pa.Array, labels: np.ndarray, alpha: float = 4.0, beta: floa
         _, once = np.unique(mix(found + owner.astype(np.uint64) * _PAIR), return_index=True)
         once = once[np.argsort(owner[once], kind="stable")]
         hashes.append(found[once])
-        owners.append(owner[once] + begin)
+        owners.append((owner[once] + begin).astype(np.int32))
     hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-    names, column, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    column = np.where(count[column] >= MIN_DOCS, column, -1)
-    owners, column = owners[column >= 0], column[column >= 0]
+    names, column, count = _numbered(hashes)
+    del hashes
+    common = count[column] >= MIN_DOCS
+    owners, column = owners[common], column[common]
     first = np.searchsorted(owners, np.arange(len(labels) + 1))
     z, n = np.zeros(len(names)), np.zeros(len(names))
     z0, n0 = 0.0, 0.0
@@ -85,6 +86,22 @@ def fit_ftrl(texts: pa.Array, labels: np.ndarray, alpha: float = 4.0, beta: floa
     return ToxicityModel(names[kept], w[kept], float(-z0 * alpha / (beta + n0 ** 0.5)))
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, the number of each value among them, and how often each occurs.
+
+    Needs half the memory of `numpy.unique`, which matters for tens of millions of features.
+    """
+    order = np.argsort(values)
+    ordered = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    names = ordered[first]
+    del ordered
+    number = np.empty(len(values), np.int32)
+    number[order] = np.cumsum(first, dtype=np.int32) - 1
+    return names, number, np.diff(np.append(np.flatnonzero(first), len(values)))
+
+
 def _weights(z, n, alpha, beta, l1, l2):
     return np.where(np.abs(z) > l1, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
 
