@@ -113,8 +113,8 @@ def members(geo: DataFrame) -> DataFrame:
     return geo.where(F.col("is_member")).select("geo").distinct()
 
 
-def headline_lines(dl: DataFrame, specs: DataFrame, geo: DataFrame) -> DataFrame:
-    """Data lines of each dataset's headline series for member units.
+def matching_lines(dl: DataFrame, specs: DataFrame) -> DataFrame:
+    """Data lines that meet their dataset's filter, of whatever unit.
 
     A filter pair whose dimension the header lacks is ignored; the others
     must match the line's value exactly. The requirement list is computed
@@ -125,8 +125,12 @@ def headline_lines(dl: DataFrame, specs: DataFrame, geo: DataFrame) -> DataFrame
         F.array_position(F.col("dims"), f["dim"]).cast("int").alias("idx"), f["value"].alias("value"))),
         lambda r: r["idx"] > 0)
     x = dl.join(spec, "dataset", "inner").withColumn("req", req)
-    x = x.where(F.forall("req", lambda r: F.element_at(F.col("parts"), r["idx"]) == r["value"]))
-    return x.join(C.broadcast_if_small(members(geo), bound=geo), "geo", "left_semi")
+    return x.where(F.forall("req", lambda r: F.element_at(F.col("parts"), r["idx"]) == r["value"]))
+
+
+def headline_lines(dl: DataFrame, specs: DataFrame, geo: DataFrame) -> DataFrame:
+    """Data lines of each dataset's headline series for member units."""
+    return matching_lines(dl, specs).join(C.broadcast_if_small(members(geo), bound=geo), "geo", "left_semi")
 
 
 def headline_cells(lines: DataFrame, files: DataFrame, specs: DataFrame, geo: DataFrame,

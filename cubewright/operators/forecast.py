@@ -13,6 +13,7 @@ interpolation that used a test value; the split follows the filled panel.
 from __future__ import annotations
 
 import sys
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -35,12 +36,12 @@ METHOD_LABELS = {"ARIMA": "ARIMA(1,1,1)", "Holt": "Holt(linear trend)"}
 FOREST_LABEL = "RandomForest(GDP+unemployment)"
 
 
-def migration_series(filled: DataFrame, entity: DataFrame) -> DataFrame:
-    """(entity, flow_type, period, y) rows of inflow and outflow series of entities."""
+def migration_series(filled: DataFrame, entity: DataFrame, *more: str) -> DataFrame:
+    """(entity, flow_type, period, y) rows of inflow and outflow series of entities, and the columns named in `more`."""
     codes = C.broadcast_if_small(entity.select(F.col("code").alias("geo")))
     return (filled.where(F.col("measure").isin("inflow", "outflow")).join(codes, "geo", "left_semi")
             .select(F.col("geo").alias("entity"), F.col("measure").alias("flow_type"), "period",
-                    F.col("filled").alias("y")))
+                    F.col("filled").alias("y"), *more))
 
 
 def series_eligibility(series: DataFrame) -> DataFrame:
@@ -320,6 +321,28 @@ def forecast_lookup(fact: DataFrame, entity: DataFrame, types: DataFrame, code:
         "period", "method")
 
 
+def forecast_revisions(old: DataFrame, new: DataFrame, entity: DataFrame, types: DataFrame,
+                       old_created: datetime, new_created: datetime) -> DataFrame:
+    """Two published forecast sets side by side, per entity, flow type, year and kind of model.
+
+    The kind is 'forest' or 'series' (ARIMA or Holt), so a series whose chosen
+    model changed stays one row. A side without the row is null.
+    """
+    codes = C.broadcast_if_small(entity.select("entity_id", "code"))
+    flows = F.broadcast(types.select("type_id", F.col("name").alias("flow_type")))
+    keys = ["code", "flow_type", "period", "kind"]
+
+    def side(fact, prefix):
+        kind = F.when(F.col("method") == FOREST_LABEL, "forest").otherwise("series")
+        return fact.join(codes, "entity_id").join(flows, "type_id").select(
+            "code", "flow_type", (F.col("time_id") + 2007).cast("int").alias("period"), kind.alias("kind"),
+            F.col("method").alias(f"{prefix}_method"), F.col("value").alias(f"{prefix}_value"))
+
+    return side(old, "old").join(side(new, "new"), keys, "full").select(
+        *keys, "old_method", "old_value", "new_method", "new_value",
+        F.lit(old_created).cast("timestamp").alias("old_created_at"), F.lit(new_created).cast("timestamp").alias("new_created_at"))
+
+
 def _series_sql(select: str) -> str:
     from cubewright.operators.star import _warehouse_sql
     return _warehouse_sql(", series AS (SELECT f.geo AS entity, f.measure AS flow_type, f.period, f.filled AS y "

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.operators import cluster, panel_fit, stats, trends
+from cubewright.operators import cluster, forecast, panel_fit, peers, reconcile, shifts, stats, trends
 from cubewright.plans.build import WarehouseBuild
+from cubewright.sources.tables import read_table
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +73,16 @@ def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     profile = trends.entity_profile(_panel(spark, folder))
     return cluster.cluster_profile(cluster.kmeans_assign(stats.standardized_features(profile)), profile)
+
+
+def country_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.country_panel(_panel(spark, folder), read_table(spark, folder, "geo_units"))
+
+
+def similar_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return peers.similar_entities(_panel(spark, folder))
+
+
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    build = WarehouseBuild.from_folder(spark, folder)
+    return shifts.level_shifts(forecast.migration_series(build.filled, build.dim_entity, "flag"))

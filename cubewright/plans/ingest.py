@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubewright.operators import breakdown, cubes, deliveries, gaps, history, validation
+from cubewright.operators import breakdown, cubes, deliveries, gap_trials, gaps, history, reconcile, validation
 from cubewright.session import apply_job_conf, unique_name, work_root
 from cubewright.sources.store import TableStore
 from cubewright.sources.tables import read_deliveries
@@ -117,3 +117,21 @@ def flow_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     lines = cubes.current_data_lines(d.lines, d.files)
     observed = cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo, dl=lines))
     return breakdown.flow_breakdown(lines, d.specs, d.geo, observed)
+
+
+def gap_fill_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return gap_trials.gap_fill_accuracy(observations(spark, folder))
+
+
+def union_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    d = _inputs(spark, folder)
+    lines = cubes.current_data_lines(d.lines, d.files)
+    filled = gaps.interpolate_gaps(cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo, dl=lines)))
+    return reconcile.union_reconciliation(lines, d.specs, d.geo, filled)
+
+
+def population_balance(spark: SparkSession, folder: str) -> DataFrame:
+    d = _inputs(spark, folder)
+    lines = cubes.current_data_lines(d.lines, d.files)
+    observed = cubes.observations(cubes.headline_cells(d.lines, d.files, d.specs, d.geo, dl=lines))
+    return reconcile.population_balance(lines, d.specs, d.geo, observed)

@@ -8,6 +8,8 @@ never duplicates rows and never exposes a partial table.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,8 +296,11 @@ def extend_time_dim(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def publish(spark: SparkSession, store: TableStore, fact: DataFrame, time_periods: DataFrame,
-            entity: DataFrame, types: DataFrame, fp: str) -> DataFrame:
-    """Extend the stored time dimension, check forecast keys, then replace the forecast set atomically."""
+            entity: DataFrame, types: DataFrame, fp: str, history: str | None = None) -> DataFrame:
+    """Extend the stored time dimension, check forecast keys, then replace the forecast set atomically.
+
+    With a name for `history`, the same commit keeps the set under that name too.
+    """
     n_new = extend_stored_time(store, time_periods, fp).count()
     time_ext = store.read("time_dim")
     fact = fact.persist()
@@ -305,20 +310,19 @@ def publish(spark: SparkSession, store: TableStore, fact: DataFrame, time_period
     n_fact = fact.count()
     if ok:
         path = store.write_version("fact_forecast", fact, fp)
-        store.commit(fp, {**store.current(), "fact_forecast": (path, n_fact)})
+        names = ["fact_forecast", history] if history else ["fact_forecast"]
+        store.commit(fp, {**store.current(), **{name: (path, n_fact) for name in names}})
     fact.unpersist()
     return _result(spark, [("time_dim", n_new, n_new > 0), ("fact_forecast", n_fact, ok)])
 
 
-def forecast_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Reread the cubes, fit and choose models, add forests, report quality and publish.
+def run_forecast(spark: SparkSession, store: TableStore, d: Deliveries, history: str | None = None) -> DataFrame:
+    """Fit and choose models, add forests, report quality and publish; returns the published set.
 
     The reports are committed first, as tables `report_*`, so they can be read even when publishing fails.
     """
     from cubewright.plans.build import WarehouseBuild
     from cubewright.plans.forecasting import ForecastBuild
-    store = TableStore(spark, root or default_root(spark, "forecast"))
-    d = read_deliveries(spark, folder, with_time=True)
     b = WarehouseBuild(d, materialize_panel=True)
     fb = ForecastBuild(b)
     fp = input_fingerprint(d)
@@ -330,11 +334,41 @@ def forecast_and_publish(spark: SparkSession, folder: str, root: str | None = No
     written = {f"report_{name}": (store.write_version(f"report_{name}", df, fp), -1) for name, df in report.items()}
     store.commit(fp, {**store.current(), **written})
     fact = FC.fact_forecast(FC.forecast_selected(choice, fits), fb.forest, b.dim_entity)
-    publish(spark, store, fact, d.time, b.dim_entity, b.dim_flow_type, fp)
+    publish(spark, store, fact, d.time, b.dim_entity, b.dim_flow_type, fp, history)
     out = store.read("fact_forecast")
     return out if out is not None else spark.createDataFrame([], fact.schema)
 
 
+def forecast_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Reread the cubes, fit and choose models, add forests, report quality and publish."""
+    store = TableStore(spark, root or default_root(spark, "forecast"))
+    return run_forecast(spark, store, read_deliveries(spark, folder, with_time=True))
+
+
+def forecast_revisions(spark: SparkSession, folder: str, root: str | None = None, cutoff: datetime | None = None) -> DataFrame:
+    """How forecasts changed between two publications as further deliveries came in.
+
+    The first set is made from the files received up to `cutoff` (default: the
+    arrival of half of them), the second from all. The second becomes the
+    published one, and both stay in the store as `forecast_set_<time>`, named for the
+    last arrival that they know of. A set that is there already is not made again.
+    """
+    apply_job_conf(spark)
+    store = TableStore(spark, root or default_root(spark, "revisions"))
+    d = read_deliveries(spark, folder, with_time=True)
+    n, last = d.files.agg(F.count("*"), F.max("received_at")).first()
+    first = cutoff or d.files.select("received_at").orderBy("received_at").offset((n - 1) // 2).first()[0]
+    sets = []
+    for created in (first, last):
+        files = d.files.where(F.col("received_at") <= F.lit(created))
+        known = Deliveries(d.lines.join(files.select("file_name"), "file_name", "left_semi"), files, d.specs, d.geo, d.time)
+        name = f"forecast_set_{created.isoformat()}"
+        if not _loaded(store.manifest(), input_fingerprint(known), [name]):
+            run_forecast(spark, store, known, name)
+        sets.append(store.read(name))
+    return FC.forecast_revisions(*sets, warehouse.dim_entity(d.geo), warehouse.dim_flow_type(d.specs), first, last)
+
+
 def publish_forecasts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the forecast fact and publish it; returns what was appended and replaced."""
     from cubewright.plans.build import WarehouseBuild
