@@ -25,6 +25,7 @@ CAPACITY = 2048
 GROUP_PIECES = 4096
 ISLANDS = 3
 ROUNDS = 2
+MAX_TASKS = 4000
 CACHED_WORDS = 500_000
 
 
@@ -212,20 +213,21 @@ def quality(sizes: np.ndarray, bins: np.ndarray) -> tuple[int, float]:
 
 def evolve(sizes: list[int], seeds: list[np.ndarray], capacity: int, seed: int, population: int = 6,
            generations: int = 8) -> np.ndarray:
-    """Improve packings of `sizes` (in falling order) from `seeds`, until one meets the lower bound."""
+    """Improve packings of `sizes` (in falling order) by crossover, until one meets the lower bound.
+
+    Without `seeds`, the first packings take the documents in random order. With
+    them, the rest of the population takes the documents in nearly falling order, which
+    packs well by itself.
+    """
     weights, rng = np.asarray(sizes), np.random.default_rng(seed)
     bound = max(-(-int(weights.sum()) // capacity), int((weights * 2 > capacity).sum()))
     people = [np.asarray(s) for s in seeds]
-    for bins in people:
-        if bins.max() + 1 <= bound:
-            return bins
-    while len(people) < population:
-        order = np.argsort(-weights * rng.uniform(1 - 0.1 * (len(people) > len(seeds)), 1, len(sizes)), kind="stable")
+    while len(people) < population and not any(p.max() + 1 <= bound for p in people):
+        noise = 0.1 * (len(people) > len(seeds))
+        order = np.argsort(-weights * rng.uniform(1 - noise, 1, len(sizes)), kind="stable") if seeds else rng.permutation(len(sizes))
         bins = np.zeros(len(sizes), np.int64)
         best_fit(sizes, order.tolist(), [], bins, capacity)
         people.append(bins)
-        if bins.max() + 1 <= bound:
-            return bins
     people.sort(key=lambda p: quality(weights, p))
     for _ in range(generations):
         if people[0].max() + 1 <= bound:
@@ -276,10 +278,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
     schema = "group_id long, island int, sizes array<int>, bins array<int>, visitor array<int>"
     ring = Window.partitionBy("group_id").orderBy("island")
     whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tasks = min(n_groups * ISLANDS, MAX_TASKS)  # a stated number keeps the islands in tasks of their own
     for k in range(ROUNDS):
-        islands = (islands.repartition("group_id", "island").mapInPandas(_evolve_islands(capacity, k), schema)
+        islands = (islands.repartition(tasks, "group_id", "island").mapInPandas(_evolve_islands(capacity, k), schema)
                    .withColumn("visitor", F.coalesce(F.lag("bins").over(ring), F.last("bins").over(whole))))
-    best = islands.groupBy("group_id").agg(F.min_by("bins", F.array_max("bins")).alias("bins"))
+    best = islands.groupBy("group_id").agg(F.min_by("bins", F.struct(F.array_max("bins"), "island")).alias("bins"))
     placed = best.select("group_id", F.posexplode("bins").alias("place", "bin"))
     inside = Window.partitionBy("group_id", "bin").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return (grouped.withColumn("place", F.row_number().over(order) - 1).join(placed, ["group_id", "place"])

@@ -146,6 +146,21 @@ def test_crossover_keeps_each_document_once():
     assert len(child) == 300 and np.bincount(child, sizes).max() <= 1000 and np.bincount(child).min() > 0
 
 
+def test_crossover_improves_random_packings():
+    rng = np.random.default_rng(2)
+    sizes = sorted(np.minimum(rng.lognormal(5.5, 1, 1500).astype(int) + 1, 2048).tolist(), reverse=True)
+
+    def packed(order):
+        bins = np.zeros(len(sizes), np.int64)
+        packing.best_fit(sizes, order, [], bins, 2048)
+        return bins.max() + 1
+
+    first = [packing.evolve(sizes, [], 2048, k) for k in range(2)]
+    best = packing.evolve(sizes, first, 2048, 9)
+    assert all(b.max() + 1 < min(packed(rng.permutation(len(sizes)).tolist()) for _ in range(12)) for b in first)
+    assert -(-sum(sizes) // 2048) <= best.max() + 1 <= packed(range(len(sizes))) and np.bincount(best, sizes).max() <= 2048
+
+
 def test_near_vectors_equal_full_comparison(spark):
     rng = np.random.default_rng(4)
     centre = rng.normal(size=(12, 16))
