@@ -267,5 +267,7 @@ def test_empty_tables(spark):
     results = [near_text.near_duplicates(docs), repeated_spans.remove_repeated_spans(docs), packing.pack_documents(docs),
                contamination.find_contamination(docs, items), language_model.score_texts(docs), site_lines.drop_frequent_lines(docs),
                toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels)),
+               line_quality.score_quality(docs, line_quality.train_quality(docs, labels)),
+               url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")),
                near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))]
     assert [r.count() for r in results] == [0] * len(results)
