@@ -1,13 +1,14 @@
 """Structured Streaming ingest of cube files, one result per arriving file.
 
 The stream carries cube lines (line_id, file_name, line_no, text); all lines of
-a file arrive in one micro-batch, which normally holds one file. A batch only
-adds rows. Below the stream's folder lie plain Parquet tables:
+a file arrive in one micro-batch. A batch takes all files that have arrived since
+the last, each as a step of its own in order of arrival, so its results are those of
+one batch per file. It only adds rows. Below the stream's folder lie plain Parquet tables:
 
-* `files`: every file taken, with its line count;
+* `files`: every file taken, with its step and line count;
 * `cells`: headline cells of files that became current when they arrived;
-* `panel`: the gap-filled series that a batch touched, as they were after it;
-* `net`: net migration of the entities that a batch touched, likewise.
+* `panel`: the gap-filled series that a file touched, as they were after it;
+* `net`: net migration of the entities that a file touched, likewise.
 
 The newest rows of a series or entity are its present state, so a batch writes
 what its files change and nothing else. It writes its `files` rows last, as one
@@ -20,7 +21,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,16 +34,24 @@ SCHEMAS = {
              "lines_present bigint, step bigint, attempt string",
     "cells": "file_name string, dataset string, measure string, geo string, period int, value double, flag string, "
              "attempt string",
-    "panel": FILLED_SCHEMA + ", attempt string",
-    "net": "entity_id int, time_id int, inflow bigint, outflow bigint, net bigint, attempt string",
+    "panel": FILLED_SCHEMA + ", step bigint, attempt string",
+    "net": "entity_id int, time_id int, inflow bigint, outflow bigint, net bigint, step bigint, attempt string",
 }
 SERIES = ["dataset", "geo"]
 
 
-def _current(files: DataFrame) -> DataFrame:
-    """The current file of every slice among these files."""
-    audit = deliveries.audit_files(files.drop("lines_present"), files.select("file_name", "lines_present"))
-    return audit.where("status = 'current'").select("file_name", "dataset")
+def _spans(files: DataFrame) -> DataFrame:
+    """From which step each file was current for its slice, and until which: null if it still is."""
+    complete = F.col("declared_lines") == F.col("lines_present")
+    order = Window.partitionBy("dataset", "slice_code").orderBy("step")
+    best = F.max(F.when(complete, F.struct("released_at", "file_name"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    x = files.select("dataset", "slice_code", "step", best["file_name"].alias("file_name"))
+    x = x.withColumn("_before", F.lag("file_name").over(order)).where(~F.col("file_name").eqNullSafe(F.col("_before")))
+    return x.select("file_name", "dataset", F.col("step").alias("since"), F.lead("step").over(order).alias("until"))
+
+
+def _at(step: str) -> Column:
+    return (F.col("since") <= F.col(step)) & (F.col("until").isNull() | (F.col("until") > F.col(step)))
 
 
 class CubeStream:
@@ -70,67 +79,70 @@ class CubeStream:
         (rows.coalesce(1) if name == "files" else rows).write.parquet(f"{self.root}/{name}/{attempt}")
 
     def _latest(self, name: str, keys: list[str], taken: DataFrame) -> DataFrame:
-        """The rows that the newest batch to touch each key wrote."""
-        steps = taken.select("attempt", "step").distinct()
+        """The rows written for the last file that touched each key."""
         newest = F.max("step").over(Window.partitionBy(*keys))
-        return self._read(name).join(steps, "attempt").withColumn("_newest", newest).where("step = _newest")
+        return (self._read(name).join(taken.select("attempt").distinct(), "attempt", "left_semi")
+                .withColumn("_newest", newest).where("step = _newest"))
 
     def take(self, lines: DataFrame, arrived: DataFrame | None = None) -> bool:
         """Take the files that these lines belong to, or those given; False when all were taken before."""
         before = self._read("files").persist()
         if arrived is None:
             arrived = self.files.join(lines.select("file_name").distinct(), "file_name", "left_semi")
-        attempt, step = uuid.uuid4().hex, (before.agg(F.max("step")).first()[0] or 0) + 1
+        attempt, last = uuid.uuid4().hex, before.agg(F.max("step")).first()[0] or 0
+        step = F.row_number().over(Window.orderBy("received_at", "file_name")) + F.lit(last)
         new = (arrived.join(before.select("file_name"), "file_name", "left_anti")
                .join(deliveries.lines_present(lines), "file_name", "left")
                .withColumn("lines_present", F.coalesce("lines_present", F.lit(0)))
-               .withColumn("step", F.lit(step)).withColumn("attempt", F.lit(attempt)).select(before.columns).persist())
+               .withColumn("step", step.cast("bigint")).withColumn("attempt", F.lit(attempt)).select(before.columns).persist())
         try:
             if new.isEmpty():
                 return False
             if self.keep:
-                self._update_panel(lines, before, new, attempt)
+                self._update_panel(lines, before.unionByName(new), last, attempt)
             self._add("files", new, attempt)
             return True
         finally:
             new.unpersist()
             before.unpersist()
 
-    def _update_panel(self, lines: DataFrame, before: DataFrame, new: DataFrame, attempt: str) -> None:
-        slices = new.select("dataset", "slice_code").distinct()
-        rivals = before.join(slices, ["dataset", "slice_code"], "left_semi")
-        # +1 for a file that becomes current, -1 for one that it replaces; only versions of the arriving slices.
-        moves = (_current(rivals.unionByName(new)).withColumn("move", F.lit(1))
-                 .unionByName(_current(rivals).withColumn("move", F.lit(-1)))
-                 .groupBy("file_name", "dataset").agg(F.sum("move").alias("move")).where("move <> 0").collect())
-        if not moves:
+    def _update_panel(self, lines: DataFrame, taken: DataFrame, last: int, attempt: str) -> None:
+        """Write the cells of files that became current after step `last`, and each series after every step that touched it."""
+        spans = _spans(taken).persist()
+        added = spans.where(F.col("since") > last).select("file_name", "dataset")
+        if added.isEmpty():  # a file is only ever replaced by another
+            spans.unpersist()
             return
-        moved = self.spark.createDataFrame([tuple(m) for m in moves], "file_name string, dataset string, move long")
-        added = moved.where("move > 0").drop("move")
         heads = cubes.header_table(lines, added)
         found = cubes.headline_lines(cubes.data_lines(lines, added, heads, bound=self.files), self.specs, self.geo)
         self._add("cells", cubes.explode_cells(found, keep=["measure"]), attempt)
 
-        taken = before.unionByName(new)
-        cells = self._read("cells").join(taken.select("file_name", "attempt"), ["file_name", "attempt"], "left_semi")
-        touched = cells.join(moved.select("file_name"), "file_name", "left_semi").select(SERIES).distinct().persist()
-        filled = fill_series(cells.join(_current(taken).select("file_name"), "file_name", "left_semi")
-                             .join(touched, SERIES, "left_semi"))
+        cells = (self._read("cells").join(taken.select("file_name", "attempt"), ["file_name", "attempt"], "left_semi")
+                 .join(spans.drop("dataset"), "file_name"))
+        steps = F.explode(F.filter(F.array("since", "until"), lambda step: step > last)).alias("step")
+        touched = cells.select(*SERIES, "since", "until").distinct().select(*SERIES, steps).distinct().persist()
+        filled = fill_series(cells.join(touched, SERIES).where(_at("step")), "step")
         # A series that no current file holds any more gets one row without a period.
-        self._add("panel", touched.join(filled, SERIES, "left"), attempt)
+        self._add("panel", touched.join(filled, [*SERIES, "step"], "left"), attempt)
         if "net" in self.keep:
             self._update_net(taken, touched, attempt)
         touched.unpersist()
+        spans.unpersist()
 
     def _update_net(self, taken: DataFrame, touched: DataFrame, attempt: str) -> None:
         entity = warehouse.dim_entity(self.geo)
         flows = self.specs.where("kind = 'flow'").select("dataset")
-        codes = touched.join(F.broadcast(flows), "dataset", "left_semi").select("geo").distinct()
-        panel = self._latest("panel", SERIES, taken).join(codes, "geo", "left_semi").where("period is not null")
-        rows = warehouse.flow_rows(panel, self.specs, entity, warehouse.dim_time(self.spark))
-        net = star.net_balance(rows, warehouse.dim_flow_type(self.specs))
-        changed = entity.join(codes, entity["code"] == codes["geo"], "left_semi").select("entity_id")
-        self._add("net", changed.join(net, "entity_id", "left"), attempt)
+        codes = touched.join(F.broadcast(flows), "dataset", "left_semi").select("geo", "step").distinct()
+        panel = (self._read("panel").join(taken.select("attempt").distinct(), "attempt", "left_semi").drop("attempt")
+                 .withColumnRenamed("step", "since").join(codes.select("geo").distinct(), "geo", "left_semi"))
+        versions = panel.select(*SERIES, "since").distinct().withColumn(
+            "until", F.lead("since").over(Window.partitionBy(*SERIES).orderBy("since")))
+        known = versions.join(codes, "geo").where(_at("step"))
+        rows = warehouse.flow_rows(panel.where("period is not null").join(known, [*SERIES, "since"]), self.specs, entity,
+                                   warehouse.dim_time(self.spark))
+        net = star.net_balance(rows, warehouse.dim_flow_type(self.specs), "step")
+        changed = codes.join(entity, entity["code"] == codes["geo"]).select("entity_id", "step")
+        self._add("net", changed.join(net, ["entity_id", "step"], "left"), attempt)
 
     # -- results after the files taken so far -----------------------------
 

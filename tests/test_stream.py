@@ -68,3 +68,15 @@ def test_unfinished_batches_are_not_seen(spark):
     assert stream.panel().count() == 0
     stream._add = add
     assert stream.take(lines) and stream.panel().count() == 6
+
+
+def test_one_batch_of_files_equals_one_after_another(spark):
+    d = deliveries(spark, FILES)
+    single, together = (CubeStream(spark, tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), d.files, d.specs, d.geo) for _ in "ab")
+    for name in FILES:
+        single.take(d.lines.where(d.lines["file_name"] == name), d.files.where(d.files["file_name"] == name))
+    names = list(FILES)
+    for part in (names[:2], names[2:]):
+        together.take(d.lines.where(d.lines["file_name"].isin(part)), d.files.where(d.files["file_name"].isin(part)))
+    for table in ("files", "cells", "panel", "net"):
+        assert _rows(together._read(table).drop("attempt")) == _rows(single._read(table).drop("attempt"))
