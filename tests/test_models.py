@@ -169,3 +169,10 @@ def test_covariates_reach_the_forecast_years_from_an_older_history(spark):
     entity = spark.createDataFrame([("AT",)], "code string")
     ahead = forecast.extrapolate_covariates(filled, entity, first=2025).orderBy("period").collect()
     assert [(r.period, round(r.value, 6)) for r in ahead] == [(y, float(y)) for y in range(2025, 2030)]
+
+
+def test_series_fitted_together_have_the_fits_they_have_alone():
+    ys = np.abs(np.cumsum(np.random.default_rng(3).normal(0, 300, (9, 15)), axis=1) + 2000)
+    ys[0], ys[1], ys[2, 4] = 5, np.arange(15) * 3, np.nan
+    assert M.fit_holts(ys) == [M.fit_holt(y) for y in ys]
+    assert M.fit_arimas(ys) == [M.fit_arima(y) for y in ys]
