@@ -5,8 +5,7 @@ import os
 import pytest
 
 from builders import deliveries
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 from cubewright.operators import breakdown, cubes
 from cubewright.plans import ingest
 

@@ -3,8 +3,7 @@
 import os
 
 from builders import deliveries, ts
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 from cubewright.operators import cubes, history
 from cubewright.plans import ingest
 

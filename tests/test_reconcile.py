@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from builders import SPECS, deliveries
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 from cubewright.operators import cubes, gap_trials, peers, reconcile, shifts
 from cubewright.plans import analysis, ingest
 
