@@ -57,18 +57,24 @@ def _trend(periods: np.ndarray, values: np.ndarray, ahead: np.ndarray) -> np.nda
 
 
 def _forest_errors(n_trees: int, depth: int, seed: int):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("period")
-        train, test = rows[rows["part"] == "train"], rows[rows["part"] == "test"]
-        periods, ahead = train["period"].to_numpy(float), test["period"].to_numpy(float)
-        gdp, jobless = (_trend(periods, train[c].to_numpy(float), ahead) for c in ("gdp", "unemployment"))
-        entity, flow = rows["entity"].iloc[0], rows["flow_type"].iloc[0]
-        guess = M.forest_predict(train[["period", "gdp", "unemployment"]].to_numpy(float), train["y"].to_numpy(float),
-                                 np.column_stack([ahead, gdp, np.maximum(jobless, 0)]), n_trees, depth, M.stable_seed(seed, entity, flow))
-        # A mean of training values lies among them, but for rounding.
-        guess = np.clip(guess, train["y"].min(), train["y"].max())
-        return pd.DataFrame({"entity": entity, "flow_type": flow, "period": test["period"], "actual": test["y"], "forecast": guess,
-                             "forest_rmse": float(np.sqrt(np.mean((test["y"] - guess) ** 2)))})
+    def run(batches):
+        for batch in batches:
+            tests, cases = [], []
+            for row in batch.itertuples(index=False):
+                period, gdp, jobless, y = (np.asarray(a, dtype=float) for a in (row.period, row.gdp, row.unemployment, row.y))
+                test = np.asarray(row.part) == "test"
+                periods, ahead = period[~test], period[test]
+                later = np.column_stack([ahead, _trend(periods, gdp[~test], ahead), np.maximum(_trend(periods, jobless[~test], ahead), 0)])
+                tests.append((row.entity, row.flow_type, ahead, y[test]))
+                cases.append((np.column_stack([period, gdp, jobless])[~test], y[~test], later,
+                              M.stable_seed(seed, row.entity, row.flow_type)))
+            rows = []
+            for (entity, flow, periods, actual), (_, known, _, _), guess in zip(tests, cases, M.forest_predict_all(cases, n_trees, depth)):
+                # A mean of training values lies among them, but for rounding.
+                guess = np.clip(guess, known.min(), known.max())
+                error = float(np.sqrt(np.mean((actual - guess) ** 2)))
+                rows += [(entity, flow, int(p), a, g, error) for p, a, g in zip(periods, actual.tolist(), guess.tolist())]
+            yield pd.DataFrame(rows, columns=[*SERIES, "period", "actual", "forecast", "forest_rmse"])
     return run
 
 
@@ -83,7 +89,7 @@ def backtest_forest(split: DataFrame, aligned: DataFrame, choice: DataFrame, n_t
     whole = aligned.groupBy(*SERIES).agg((F.min("complete") & (F.count("y") == F.count("*"))).alias("whole")).where("whole")
     rows = (split.join(aligned.select(*SERIES, "period", "gdp", "unemployment"), [*SERIES, "period"])
             .join(whole.select(*SERIES), SERIES, "left_semi"))
-    tested = forecast._spread(rows, SERIES).groupBy(*SERIES).applyInPandas(
+    tested = forecast._gathered(rows, "part").mapInPandas(
         _forest_errors(n_trees, depth, seed),
         "entity string, flow_type string, period int, actual double, forecast double, forest_rmse double")
     return tested.join(choice.select(*SERIES, F.col("rmse").alias("chosen_rmse")), SERIES, "left")

@@ -121,6 +121,16 @@ def test_forest_single_tree_fits_separable_data():
     assert pred[0] < 3 and pred[-1] > 7
 
 
+def test_forests_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(3)
+    cases = []
+    for n in (17, 9, 17, 2, 17):
+        X = np.c_[np.arange(n) + 2008.0, rng.integers(0, 4, n), np.full(n, 5.0)]  # repeated and constant values
+        cases.append((X, rng.integers(0, 50, n).astype(float), X[-2:] + 1, n + len(cases)))
+    together = M.forest_predict_all(cases, n_trees=30)
+    assert all(np.array_equal(found, M.forest_predict(*case[:3], n_trees=30, seed=case[3])) for found, case in zip(together, cases))
+
+
 def test_select_model_rules(spark):
     elig = spark.createDataFrame(
         [("A", "inflow", 17, "validated"), ("B", "inflow", 17, "validated"), ("C", "inflow", 17, "validated"),
