@@ -58,7 +58,7 @@ def panel_history(lines: DataFrame, files: DataFrame, specs: DataFrame, geo: Dat
     """
     spans = current_spans(lines, files)
     once_current = spans.select("file_name", "dataset")
-    found = cubes.data_lines(lines, once_current, cubes.header_table(lines, once_current), bound=files)
+    found = cubes.data_lines(lines, once_current, cubes.header_table(lines, once_current), bound=files, specs=specs)
     versions = (cubes.explode_cells(cubes.headline_lines(found, specs, geo), keep=["measure"])
                 .select("file_name", *CELL, "value", "flag").distinct())
     dated = versions.join(C.broadcast_if_small(spans.drop("dataset"), bound=files), "file_name")

@@ -114,7 +114,7 @@ class CubeStream:
             spans.unpersist()
             return
         heads = cubes.header_table(lines, added)
-        found = cubes.headline_lines(cubes.data_lines(lines, added, heads, bound=self.files), self.specs, self.geo)
+        found = cubes.headline_lines(cubes.data_lines(lines, added, heads, bound=self.files, specs=self.specs), self.specs, self.geo)
         self._add("cells", cubes.explode_cells(found, keep=["measure"]), attempt)
 
         cells = (self._read("cells").join(taken.select("file_name", "attempt"), ["file_name", "attempt"], "left_semi")

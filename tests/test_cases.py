@@ -193,3 +193,15 @@ def test_lookups_default_to_the_first_entity_with_rows(spark):
     assert [tuple(r) for r in forecast.forecast_lookup(fact, entity, types).collect()] == [("BG", 2025, "m", 1.0)]
     assert [r.value for r in forecast.forecast_lookup(fact, entity, types, flow_type="outflow").collect()] == [3.0, 2.0]
     assert forecast.forecast_lookup(fact, entity, types, code="AT").count() == 0
+
+
+def test_filter_worked_out_per_file_keeps_the_same_lines(spark):
+    d = deliveries(spark, {"imm_1.tsv.gz": ("imm", "S1", 0, 0, INFLOW),
+                           "gdp_1.tsv.gz": ("gdp", "S1", 0, 0, ["geo\\TIME_PERIOD|2008", "AT|5", "NO|6"])})
+    kept = []
+    for specs in (None, d.specs):
+        lines = cubes.current_data_lines(d.lines, d.files, specs=specs)
+        found = cubes.matching_lines(lines, d.specs)
+        kept.append(sorted((r.file_name, r.line_no, r.measure, r.geo) for r in found.collect()))
+    assert kept[0] == kept[1]
+    assert [row[1:] for row in kept[1]] == [(1, "gdp", "AT"), (2, "gdp", "NO"), *[(i, "inflow", g) for i, g in ((1, "AT"), (2, "BE"), (3, "BG"), (5, "NO"))]]
