@@ -8,6 +8,7 @@ import pytest
 
 from builders import deliveries
 from cubewright.plans import jobs
+from cubewright.session import small_table
 from cubewright.sources import cube_text
 from cubewright.sources.store import TableStore
 
@@ -68,3 +69,12 @@ def test_load_goes_on_without_a_damaged_file(spark):
     run = store.manifest()["run"]
     jobs.load_delivered_files(spark, tables, delivered, root)
     assert TableStore(spark, root).manifest()["run"] == run
+
+
+def test_small_tables_keep_their_rows_and_empty_ones_need_no_join(spark):
+    schema, rows = "name string, n bigint, done boolean", [('a "quoted" name', 2**40, True), (None, None, False)]
+    assert [tuple(r) for r in small_table(spark, schema, rows).collect()] == rows
+    empty = small_table(spark, schema)
+    assert empty.dtypes == [("name", "string"), ("n", "bigint"), ("done", "boolean")] and empty.count() == 0
+    rest = spark.range(3).selectExpr("id", "string(id) AS name").join(empty, "name", "left_anti")
+    assert rest.count() == 3 and "Join" not in rest._jdf.queryExecution().optimizedPlan().toString()
