@@ -19,6 +19,7 @@ never seen, and one that is replayed after a restart finds its files taken.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cubewright.operators import cubes, deliveries, star, warehouse
 from cubewright.plans.state import FILLED_SCHEMA, fill_series
+from cubewright.session import materialize, small_table
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, text string"
 SCHEMAS = {
@@ -66,12 +68,17 @@ class CubeStream:
         self.spark, self.root, self.keep = spark, root.rstrip("/"), keep
         self.files, self.specs, self.geo = files, specs, geo
 
+    @cached_property
+    def _entity(self) -> DataFrame:
+        """The entities, which stay the same while files arrive, so that not every batch numbers them again."""
+        return materialize(warehouse.dim_entity(self.geo))
+
     def _read(self, name: str) -> DataFrame:
         try:
             return (self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
                     .parquet(f"{self.root}/{name}"))
         except AnalysisException:  # nothing written yet
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return small_table(self.spark, SCHEMAS[name])
 
     def _add(self, name: str, rows: DataFrame, attempt: str) -> None:
         columns = [c.split()[0] for c in SCHEMAS[name].split(", ")]
@@ -86,15 +93,14 @@ class CubeStream:
 
     def take(self, lines: DataFrame, arrived: DataFrame | None = None) -> bool:
         """Take the files that these lines belong to, or those given; False when all were taken before."""
-        before = self._read("files").persist()
-        if arrived is None:
-            arrived = self.files.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        before = self._read("files")
+        present = lines.groupBy("file_name").agg(F.count_if(F.col("text") != "").alias("lines_present"))
+        found = self.files.join(present, "file_name") if arrived is None else arrived.join(present, "file_name", "left")
         attempt, last = uuid.uuid4().hex, before.agg(F.max("step")).first()[0] or 0
         step = F.row_number().over(Window.orderBy("received_at", "file_name")) + F.lit(last)
-        new = (arrived.join(before.select("file_name"), "file_name", "left_anti")
-               .join(deliveries.lines_present(lines), "file_name", "left")
-               .withColumn("lines_present", F.coalesce("lines_present", F.lit(0)))
-               .withColumn("step", step.cast("bigint")).withColumn("attempt", F.lit(attempt)).select(before.columns).persist())
+        new = materialize(found.join(before.select("file_name"), "file_name", "left_anti")
+                          .withColumn("lines_present", F.coalesce("lines_present", F.lit(0)))
+                          .withColumn("step", step.cast("bigint")).withColumn("attempt", F.lit(attempt)).select(before.columns))
         try:
             if new.isEmpty():
                 return False
@@ -104,11 +110,10 @@ class CubeStream:
             return True
         finally:
             new.unpersist()
-            before.unpersist()
 
     def _update_panel(self, lines: DataFrame, taken: DataFrame, last: int, attempt: str) -> None:
         """Write the cells of files that became current after step `last`, and each series after every step that touched it."""
-        spans = _spans(taken).persist()
+        spans = materialize(_spans(taken))
         added = spans.where(F.col("since") > last).select("file_name", "dataset")
         if added.isEmpty():  # a file is only ever replaced by another
             spans.unpersist()
@@ -120,7 +125,8 @@ class CubeStream:
         cells = (self._read("cells").join(taken.select("file_name", "attempt"), ["file_name", "attempt"], "left_semi")
                  .join(spans.drop("dataset"), "file_name"))
         steps = F.explode(F.filter(F.array("since", "until"), lambda step: step > last)).alias("step")
-        touched = cells.select(*SERIES, "since", "until").distinct().select(*SERIES, steps).distinct().persist()
+        touched = cells.select(*SERIES, "since", "until").distinct().select(*SERIES, steps).distinct()
+        touched = materialize(touched)
         filled = fill_series(cells.join(touched, SERIES).where(_at("step")), "step")
         # A series that no current file holds any more gets one row without a period.
         self._add("panel", touched.join(filled, [*SERIES, "step"], "left"), attempt)
@@ -130,7 +136,7 @@ class CubeStream:
         spans.unpersist()
 
     def _update_net(self, taken: DataFrame, touched: DataFrame, attempt: str) -> None:
-        entity = warehouse.dim_entity(self.geo)
+        entity = self._entity
         flows = self.specs.where("kind = 'flow'").select("dataset")
         codes = touched.join(F.broadcast(flows), "dataset", "left_semi").select("geo", "step").distinct()
         panel = (self._read("panel").join(taken.select("attempt").distinct(), "attempt", "left_semi").drop("attempt")
@@ -175,4 +181,4 @@ class CubeStream:
 
     def finish(self) -> None:
         """Take the listed files that never had a line, once no more are to come."""
-        self.take(self.spark.createDataFrame([], LINE_SCHEMA), self.files)
+        self.take(small_table(self.spark, LINE_SCHEMA), self.files)

@@ -3,7 +3,7 @@
 import tempfile
 
 from builders import deliveries
-from cubewright.operators import cubes, gaps
+from cubewright.operators import cubes, gaps, warehouse
 from cubewright.operators.deliveries import current_deliveries
 from cubewright.streaming.cube_stream import CubeStream
 
@@ -80,3 +80,13 @@ def test_one_batch_of_files_equals_one_after_another(spark):
         together.take(d.lines.where(d.lines["file_name"].isin(part)), d.files.where(d.files["file_name"].isin(part)))
     for table in ("files", "cells", "panel", "net"):
         assert _rows(together._read(table).drop("attempt")) == _rows(single._read(table).drop("attempt"))
+
+
+def test_entities_are_numbered_once_for_all_batches(spark, monkeypatch):
+    d = deliveries(spark, FILES)
+    stream = CubeStream(spark, tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), d.files, d.specs, d.geo)
+    calls, dim_entity = [], warehouse.dim_entity
+    monkeypatch.setattr(warehouse, "dim_entity", lambda geo: calls.append(geo) or dim_entity(geo))
+    for name in ("imm_A", "emi_B"):
+        assert stream.take(d.lines.where(d.lines["file_name"] == name))
+    assert len(calls) == 1 and stream.net().count() == 6
